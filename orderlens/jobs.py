@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import orders as order_ops
-from orderlens.plans import customers, delivery, facts, payments, report, revenue, slicing
+from orderlens.plans import (
+    approximate,
+    customers,
+    delivery,
+    facts,
+    payments,
+    profiling,
+    report,
+    reporting,
+    revenue,
+    slicing,
+    sql_report,
+)
+from orderlens.session import fresh_folder
+from orderlens.sources.readers import table_row_counts
+from orderlens.sources.views import register_views as register_table_views
 from orderlens.sources.readers import load_dataset
 
 # Reference time for recency scores: the first moment after the four purchase years the
@@ -253,3 +268,51 @@ def slice_key_insights(spark: SparkSession, root: str) -> DataFrame:
 
 def slice_order_preview(spark: SparkSession, root: str) -> DataFrame:
     return slicing.slice_order_preview(_ds(spark, root), SLICE_START, SLICE_END, SLICE_STATES)
+
+
+# Loading and checking
+
+
+def load_order_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Reads the seven tables by column name and reports the rows read per table."""
+    return table_row_counts(_ds(spark, root))
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    return register_table_views(_ds(spark, root))
+
+
+def table_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.table_key_profile(_ds(spark, root))
+
+
+# Approximate counts
+
+
+def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_monthly_buyers(_ds(spark, root))
+
+
+def approx_category_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_category_order_counts(_ds(spark, root))
+
+
+def approx_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_cohort_retention(_ds(spark, root))
+
+
+# Reports, written under a fresh folder in the session's shared checkpoint folder
+
+
+def sql_query_report(spark: SparkSession, root: str) -> DataFrame:
+    return sql_report.sql_query_report(_ds(spark, root), fresh_folder(spark, "sql_query_report"), RFM_AS_OF)
+
+
+def batch_report(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.batch_report(_ds(spark, root), fresh_folder(spark, "batch_report"))
+
+
+def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.dashboard_report(
+        _ds(spark, root), fresh_folder(spark, "dashboard_report"), SLICE_START, SLICE_END, SLICE_STATES
+    )

@@ -2,28 +2,71 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+FIELDS = ("orders", "items", "payments", "reviews", "customers", "products", "categories")
+
+TABLE_NAMES = {
+    "orders": "shop_orders",
+    "items": "order_items",
+    "payments": "order_payments",
+    "reviews": "order_reviews",
+    "customers": "buyers",
+    "products": "products",
+    "categories": "category_names",
+}
+
+TableSource = DataFrame | Callable[[], DataFrame]
+
 
-@dataclass(frozen=True)
 class Dataset:
     """Seven lazy DataFrames of one marketplace.
 
-    ``orders`` keeps every status: a few analyses look at undelivered orders too.
-    The DataFrames may come from any source; :func:`orderlens.sources.readers.load_dataset`
-    builds one from files.
+    ``orders`` keeps every status: a few analyses look at undelivered orders too. Each table
+    may be given as a DataFrame or as a function that makes one; such a table is read the
+    first time an analysis uses it, so an analysis of two tables never opens the other five.
+    :func:`orderlens.sources.readers.load_dataset` builds one from files.
     """
 
-    orders: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    categories: DataFrame
+    __slots__ = ("_sources",)
+
+    def __init__(
+        self,
+        orders: TableSource,
+        items: TableSource,
+        payments: TableSource,
+        reviews: TableSource,
+        customers: TableSource,
+        products: TableSource,
+        categories: TableSource,
+    ):
+        self._sources = dict(
+            orders=orders,
+            items=items,
+            payments=payments,
+            reviews=reviews,
+            customers=customers,
+            products=products,
+            categories=categories,
+        )
+
+    def _table(self, field: str) -> DataFrame:
+        source = self._sources[field]
+        if not isinstance(source, DataFrame):
+            source = source()
+            self._sources[field] = source
+        return source
+
+    orders = property(lambda self: self._table("orders"))
+    items = property(lambda self: self._table("items"))
+    payments = property(lambda self: self._table("payments"))
+    reviews = property(lambda self: self._table("reviews"))
+    customers = property(lambda self: self._table("customers"))
+    products = property(lambda self: self._table("products"))
+    categories = property(lambda self: self._table("categories"))
 
     @property
     def spark(self):
@@ -31,21 +74,14 @@ class Dataset:
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their stored names."""
-        return {TABLE_NAMES[f.name]: getattr(self, f.name) for f in fields(self)}
+        return {TABLE_NAMES[f]: self._table(f) for f in FIELDS}
 
-    def with_tables(self, **changes: DataFrame) -> "Dataset":
-        return replace(self, **changes)
-
-
-TABLE_NAMES = {
-    "orders": "shop_orders",
-    "items": "order_items",
-    "payments": "order_payments",
-    "reviews": "order_reviews",
-    "customers": "buyers",
-    "products": "products",
-    "categories": "category_names",
-}
+    def with_tables(self, **changes: TableSource) -> "Dataset":
+        """A copy with some tables replaced; tables not yet read stay unread."""
+        unknown = set(changes) - set(FIELDS)
+        if unknown:
+            raise TypeError(f"unknown tables {sorted(unknown)}")
+        return Dataset(**{**self._sources, **changes})
 
 
 def persist_dataset(ds: Dataset, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Dataset:
@@ -54,9 +90,9 @@ def persist_dataset(ds: Dataset, level: StorageLevel = StorageLevel.MEMORY_AND_D
     Cached blocks lost with an executor are recomputed from lineage. Call
     :func:`unpersist_dataset` when done.
     """
-    return Dataset(**{f.name: getattr(ds, f.name).persist(level) for f in fields(ds)})
+    return Dataset(**{f: getattr(ds, f).persist(level) for f in FIELDS})
 
 
 def unpersist_dataset(ds: Dataset) -> None:
-    for f in fields(ds):
-        getattr(ds, f.name).unpersist()
+    for f in FIELDS:
+        getattr(ds, f).unpersist()

@@ -125,26 +125,32 @@ def read_optional_table(spark: SparkSession, root: str, spec: TableSpec, files=N
 def load_dataset(
     spark: SparkSession, root: str, files: Mapping[str, str] | None = None, **options
 ) -> Dataset:
-    """Loads all seven tables from ``root``; stops with one error naming every missing required table."""
+    """The seven tables under ``root``; stops with one error naming every missing required table.
+
+    Files are located at once, but each table is opened only when an analysis first uses it.
+    """
     found = {t.name: find_table_path(root, t.name, files) for t in TABLES}
     missing = [t.name for t in TABLES if t.required and found[t.name] is None]
     if missing:
         raise MissingTableError(f"required tables not found under {root}: {', '.join(missing)}")
-    frames = {}
-    for t in TABLES:
-        if found[t.name] is None:
-            frames[t.name] = empty_table(spark, t)
-        else:
-            path, fmt = found[t.name]
-            frames[t.name] = read_table(spark, path, t, fmt, **options)
+    def reader(spec: TableSpec):
+        def read() -> DataFrame:
+            if found[spec.name] is None:
+                return empty_table(spark, spec)
+            path, fmt = found[spec.name]
+            return read_table(spark, path, spec, fmt, **options)
+
+        return read
+
+    by_name = {t.name: reader(t) for t in TABLES}
     return Dataset(
-        orders=frames["shop_orders"],
-        items=frames["order_items"],
-        payments=frames["order_payments"],
-        reviews=frames["order_reviews"],
-        customers=frames["buyers"],
-        products=frames["products"],
-        categories=frames["category_names"],
+        orders=by_name["shop_orders"],
+        items=by_name["order_items"],
+        payments=by_name["order_payments"],
+        reviews=by_name["order_reviews"],
+        customers=by_name["buyers"],
+        products=by_name["products"],
+        categories=by_name["category_names"],
     )
 
 
