@@ -51,21 +51,18 @@ def rounded_ratio(
         num = (num * _pow10(shift)).cast(_WHOLE)
     else:
         den = (den * _pow10(-shift)).cast(_WHOLE)
-    negative = (num < 0) != (den < 0)
+    sign = F.signum(num) * F.signum(den)
     n, d = F.abs(num), F.abs(den)
-    q0 = F.floor(n / d).cast(_WHOLE)
-    r0 = (n - q0 * d).cast(_WHOLE)
-    # The decimal quotient is rounded to a finite scale, so floor() may be one off; fix it.
-    q = F.when(r0 < 0, q0 - 1).when(r0 >= d, q0 + 1).otherwise(q0).cast(_WHOLE)
-    r = (n - q * d).cast(_WHOLE)
+    # Exact remainder and whole quotient (n - r divides evenly); the remainder decides the last digit.
+    r = (n % d).cast(_WHOLE)
+    q = ((n - r) / d).cast(_WHOLE)
     twice = (r * 2).cast(_WHOLE)
     if half_even:
         up = (twice > d) | ((twice == d) & (F.pmod(q, F.lit(2)) == 1))
     else:
         up = twice >= d
-    magnitude = F.when(up, q + 1).otherwise(q).cast(_WHOLE)
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    scaled = (signed * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal(38,{digits})")
+    magnitude = (q + up.cast("int")).cast(_WHOLE)
+    scaled = (magnitude * sign.cast("int") * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal(38,{digits})")
     return F.when(d != 0, scaled)
 
 

@@ -33,12 +33,13 @@ def distinct_orders(ds: Dataset) -> DataFrame:
     The de-duplication aggregates map-side first, so a group of copies, however large, is
     combined before the shuffle.
     """
-    return ds.orders.dropDuplicates()
+    return ds.orders if ds.orders_distinct else ds.orders.dropDuplicates()
 
 
 def delivered_orders(ds: Dataset) -> DataFrame:
     """Delivered order rows, identical repeats once. The status test reaches the scan."""
-    return ds.orders.where(F.col("order_status") == F.lit(DELIVERED)).dropDuplicates()
+    rows = ds.orders.where(F.col("order_status") == F.lit(DELIVERED))
+    return rows if ds.orders_distinct else rows.dropDuplicates()
 
 
 def delivered_order_rows(ds: Dataset) -> DataFrame:

@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from orderlens.operators.orders import distinct_orders
 from orderlens.plans import customers, delivery, payments, report, revenue, slicing
-from orderlens.sources.dataset import Dataset, persist_dataset, unpersist_dataset
+from orderlens.sources.dataset import Dataset
 from orderlens.sources.sinks import read_written, write_tables
 
 
+SLICED = ("orders", "items", "payments", "reviews")
+
+
 def batch_report(ds: Dataset, out: str) -> DataFrame:
     """Computes the batch report's tables and writes each under ``out``.
 
@@ -24,7 +28,8 @@ def batch_report(ds: Dataset, out: str) -> DataFrame:
     6 periods), repeat_purchase_rate and key_insights. Returns the written key_insights row,
     whose mean delivery time counts an order once per review row, as the report prints it.
     """
-    base = persist_dataset(ds.with_tables(orders=distinct_orders(ds)))
+    orders = distinct_orders(ds).persist(StorageLevel.MEMORY_AND_DISK)
+    base = ds.with_tables(orders=orders, orders_distinct=True)
     try:
         write_tables(
             {
@@ -42,7 +47,7 @@ def batch_report(ds: Dataset, out: str) -> DataFrame:
             out,
         )
     finally:
-        unpersist_dataset(base)
+        orders.unpersist()
     return read_written(ds.spark, out, "key_insights")
 
 
@@ -59,7 +64,11 @@ def dashboard_report(
     which is cached once and shared by the panels. Returns the written headline numbers.
     """
     write_tables({"filter_options": slicing.filter_options(ds)}, out)
-    sliced = persist_dataset(slicing.slice_dataset(ds, start_month, end_month, states))
+    sliced = slicing.slice_dataset(ds, start_month, end_month, states)
+    # Only the sliced tables are cached; buyers, products and categories stay whole and are
+    # read from their files.
+    cached = {t: getattr(sliced, t).persist(StorageLevel.MEMORY_AND_DISK) for t in SLICED}
+    sliced = sliced.with_tables(orders_distinct=True, **cached)
     try:
         panels = {
             "slice_kpis": report.kpis(sliced),
@@ -74,5 +83,6 @@ def dashboard_report(
         }
         write_tables(panels, out)
     finally:
-        unpersist_dataset(sliced)
+        for df in cached.values():
+            df.unpersist()
     return read_written(ds.spark, out, "slice_kpis")

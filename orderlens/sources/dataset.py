@@ -31,7 +31,7 @@ class Dataset:
     :func:`orderlens.sources.readers.load_dataset` builds one from files.
     """
 
-    __slots__ = ("_sources",)
+    __slots__ = ("_sources", "orders_distinct")
 
     def __init__(
         self,
@@ -42,7 +42,11 @@ class Dataset:
         customers: TableSource,
         products: TableSource,
         categories: TableSource,
+        orders_distinct: bool = False,
     ):
+        # True when identical order rows are known to be gone already, so analyses skip
+        # another de-duplication shuffle.
+        self.orders_distinct = orders_distinct
         self._sources = dict(
             orders=orders,
             items=items,
@@ -76,12 +80,18 @@ class Dataset:
         """The tables under their stored names."""
         return {TABLE_NAMES[f]: self._table(f) for f in FIELDS}
 
-    def with_tables(self, **changes: TableSource) -> "Dataset":
-        """A copy with some tables replaced; tables not yet read stay unread."""
+    def with_tables(self, orders_distinct: bool | None = None, **changes: TableSource) -> "Dataset":
+        """A copy with some tables replaced; tables not yet read stay unread.
+
+        Replacing ``orders`` drops the knowledge that they are distinct unless
+        ``orders_distinct`` says so.
+        """
         unknown = set(changes) - set(FIELDS)
         if unknown:
             raise TypeError(f"unknown tables {sorted(unknown)}")
-        return Dataset(**{**self._sources, **changes})
+        if orders_distinct is None:
+            orders_distinct = self.orders_distinct and "orders" not in changes
+        return Dataset(**{**self._sources, **changes}, orders_distinct=orders_distinct)
 
 
 def persist_dataset(ds: Dataset, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Dataset:
@@ -90,7 +100,7 @@ def persist_dataset(ds: Dataset, level: StorageLevel = StorageLevel.MEMORY_AND_D
     Cached blocks lost with an executor are recomputed from lineage. Call
     :func:`unpersist_dataset` when done.
     """
-    return Dataset(**{f: getattr(ds, f).persist(level) for f in FIELDS})
+    return Dataset(**{f: getattr(ds, f).persist(level) for f in FIELDS}, orders_distinct=ds.orders_distinct)
 
 
 def unpersist_dataset(ds: Dataset) -> None:
