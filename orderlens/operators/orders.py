@@ -42,6 +42,17 @@ def delivered_orders(ds: Dataset) -> DataFrame:
     return rows if ds.orders_distinct else rows.dropDuplicates()
 
 
+def sharing_distinct_orders(ds: Dataset) -> Dataset:
+    """The Dataset with its orders de-duplicated once, for analyses made of several parts.
+
+    Every part then reads the same de-duplicated orders, so Spark plans that shuffle once
+    and reuses it; status tests still reach the scan, beneath the de-duplication.
+    """
+    if ds.orders_distinct:
+        return ds
+    return ds.with_tables(orders=ds.orders.dropDuplicates(), orders_distinct=True)
+
+
 def delivered_order_rows(ds: Dataset) -> DataFrame:
     """Delivered order rows with repeats kept, for answers that repeats cannot change."""
     return ds.orders.where(F.col("order_status") == F.lit(DELIVERED))

@@ -231,10 +231,22 @@ def repeat_purchase_rate(ds: Dataset, customer_key: str = ACCOUNT, orders: DataF
     """
     _check_key(customer_key)
     rows = delivered_orders(ds) if orders is None else orders
+    if customer_key == ACCOUNT:
+        return repeat_rate_of_rows(rows)
     per_account = rows.where(F.col(ACCOUNT).isNotNull()).groupBy(ACCOUNT).agg(F.count(F.lit(1)).alias("n"))
-    per_customer = per_account
-    if customer_key == PERSON:
-        per_customer = attribute_to_person(per_account, ds).groupBy(PERSON).agg(F.sum("n").alias("n"))
-    return per_customer.agg(
-        percentage(F.count_if(F.col("n") > 1), F.count(F.lit(1))).alias("repeat_rate_pct")
+    per_person = attribute_to_person(per_account, ds).groupBy(PERSON).agg(F.sum("n").alias("n"))
+    return per_person.agg(percentage(F.count_if(F.col("n") > 1), F.count(F.lit(1))).alias("repeat_rate_pct"))
+
+
+def repeat_rate_of_rows(rows: DataFrame) -> DataFrame:
+    """Repeat rate of buyer accounts over order rows, one row per order.
+
+    The NULL account is grouped like any other and left out only when counting, so no
+    filter on the account is pushed beneath the rows: a caller that derives other figures
+    from the same rows shares their shuffles.
+    """
+    per_account = rows.groupBy(ACCOUNT).agg(F.count(F.lit(1)).alias("n"))
+    known = F.col(ACCOUNT).isNotNull()
+    return per_account.agg(
+        percentage(F.count_if(known & (F.col("n") > 1)), F.count_if(known)).alias("repeat_rate_pct")
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import weekday_index
 from orderlens.functions.labels import format_metric
 from orderlens.functions.numbers import money_sum, rounded_money
-from orderlens.operators.orders import PURCHASED, delivered_orders, item_totals
+from orderlens.operators.orders import PURCHASED, delivered_orders, item_totals, sharing_distinct_orders
 from orderlens.operators.reshape import complete_weekdays, one_row
-from orderlens.plans.customers import repeat_purchase_rate
+from orderlens.plans.customers import repeat_purchase_rate, repeat_rate_of_rows
 from orderlens.plans.delivery import average_delivery_days, review_weighted_delivery_days
 from orderlens.plans.payments import top_payment_method
 from orderlens.plans.revenue import peak_month, top_category
@@ -31,27 +31,41 @@ def orders_by_weekday(ds: Dataset) -> DataFrame:
     return complete_weekdays(counts)
 
 
-def _orders_with_items(ds: Dataset) -> DataFrame:
-    """Every delivered order row, left-joined to its items' sums (NULL for orders without items)."""
+def _delivered_with_items(ds: Dataset) -> DataFrame:
+    """Every delivered order row, left-joined to its items' sums (NULL without items)."""
     return delivered_orders(ds).join(item_totals(ds.items), "order_id", "left")
 
 
+def _order_values(rows: DataFrame) -> DataFrame:
+    """One row per delivered ``order_id``: whether it has items and the value of its joined rows.
+
+    The rows are folded per order, which needs no further shuffle because the join already
+    grouped them by order.
+    """
+    return rows.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.max(F.col("item_rows").isNotNull()).alias("has_items"),
+        F.sum("value_sum").alias("value_sum"),
+        F.min(PURCHASED).alias("first_purchase"),
+        F.max(PURCHASED).alias("last_purchase"),
+    )
+
+
 def _order_value_mean():
-    has_items = F.col("item_rows").isNotNull()
     return rounded_money(
-        F.coalesce(F.sum(F.when(has_items, F.col("value_sum"))), F.lit(0)),
-        F.count_distinct(F.when(has_items, F.col("order_id"))),
+        F.coalesce(F.sum(F.when(F.col("has_items"), F.col("value_sum"))), F.lit(0)),
+        F.count_if(F.col("has_items")),
     )
 
 
 def dataset_overview(ds: Dataset) -> DataFrame:
     """Delivered order rows, item revenue, mean order value and the span of purchase dates."""
-    return _orders_with_items(ds).agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
+    return _order_values(_delivered_with_items(ds)).agg(
+        F.coalesce(F.sum("order_rows"), F.lit(0)).cast("bigint").alias("delivered_orders"),
         F.coalesce(money_sum("value_sum"), _zero()).alias("total_revenue"),
         _order_value_mean().alias("avg_order_value"),
-        F.min(PURCHASED).cast("date").alias("first_date"),
-        F.max(PURCHASED).cast("date").alias("last_date"),
+        F.min("first_purchase").cast("date").alias("first_date"),
+        F.max("last_purchase").cast("date").alias("last_date"),
     )
 
 
@@ -63,12 +77,14 @@ def kpis(ds: Dataset) -> DataFrame:
 
     The mean is over orders with items, so it is not revenue divided by orders.
     """
-    money = _orders_with_items(ds).agg(
+    rows = _delivered_with_items(ds)
+    money = _order_values(rows).agg(
         F.coalesce(money_sum("value_sum"), _zero()).alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         _order_value_mean().alias("avg_order_value"),
     )
-    return one_row([money, repeat_purchase_rate(ds)], KPI_COLUMNS)
+    # Both parts read the same joined rows, so their scans and shuffles are planned once.
+    return one_row([money, repeat_rate_of_rows(rows)], KPI_COLUMNS)
 
 
 INSIGHT_COLUMNS = (
@@ -89,6 +105,7 @@ def key_insights(ds: Dataset, review_weighted: bool = False) -> DataFrame:
     ``review_weighted`` takes the mean delivery time after the join to reviews, as the batch
     report does. A part without an answer is NULL.
     """
+    ds = sharing_distinct_orders(ds)
     delivery = review_weighted_delivery_days(ds) if review_weighted else average_delivery_days(ds)
     parts = [
         top_category(ds).select(F.col("category").alias("top_category"), F.col("revenue").alias("top_category_revenue")),

@@ -15,7 +15,6 @@ from orderlens.operators.orders import (
     PURCHASED,
     delivered_items,
     delivered_order_values,
-    delivered_orders,
     english_categories,
     product_categories,
 )
@@ -144,16 +143,21 @@ def city_state_revenue(ds: Dataset, n: int = 10) -> DataFrame:
 def top_cities(ds: Dataset, n: int = 10) -> DataFrame:
     """Top ``n`` city names by revenue; namesake cities of different states merge, NULL city drops out.
 
-    Each order's value (:func:`order_totals`) is joined to its delivered order row, then to the
-    buyer of that row.
+    Each order's value (its :func:`order_totals` row) counts once per delivered row of the
+    order, under that row's buyer. Rows and totals come from one join, already grouped by
+    order, so the two meet without another shuffle.
     """
-    rows = (
-        order_totals(ds)
-        .join(delivered_orders(ds).select("order_id", "customer_id"), "order_id", "inner")
+    rows = delivered_order_values(ds)
+    totals = rows.groupBy("order_id").agg(
+        F.coalesce(money_sum("value_sum"), F.lit(0).cast("decimal(28,2)")).alias("order_value")
+    )
+    per_row = (
+        rows.select("order_id", "customer_id")
+        .join(totals, "order_id", "inner")
         .join(ds.customers.select("customer_id", F.col("customer_city").alias("city")), "customer_id", "inner")
     )
     grouped = (
-        rows.where(F.col("city").isNotNull())
+        per_row.where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(F.coalesce(money_sum("order_value"), F.lit(0).cast("decimal(28,2)")).alias("revenue"))
     )
