@@ -55,6 +55,15 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
     return F.floor(elapsed_seconds(start, end) / F.lit(SECONDS_PER_DAY)).cast("int")
 
 
+def days_since(ts: Column | str, as_of=None) -> Column:
+    """Fractional days from ``ts`` to ``as_of``; by default to the current time in UTC.
+
+    Pass ``as_of`` for results that do not change from one run to the next.
+    """
+    end = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()) if as_of is None else ntz_literal(as_of)
+    return fractional_days(ts, end)
+
+
 def month_offset(first_month: Column | str, month: Column | str) -> Column:
     """Whole calendar months from ``first_month`` to ``month`` (both first-of-month dates)."""
     a, b = _col(first_month), _col(month)
