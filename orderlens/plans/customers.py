@@ -134,14 +134,14 @@ def customer_cohorts(ds: Dataset, customer_key: str = ACCOUNT) -> DataFrame:
     return firsts.select(customer_key, month_label("cohort").alias("cohort_month"))
 
 
-def customer_months(ds: Dataset, customer_key: str = ACCOUNT, orders: DataFrame | None = None) -> DataFrame:
+def customer_months(ds: Dataset, customer_key: str = ACCOUNT) -> DataFrame:
     """Distinct (customer, purchase month) pairs of delivered rows with a customer and a time.
 
-    ``orders`` defaults to the delivered rows of ``ds``. Pairs are formed per account before
-    the buyers lookup, so that join sees at most one row per account and month.
+    Pairs are formed per account before the buyers lookup, so that join sees at most one
+    row per account and month.
     """
     _check_key(customer_key)
-    rows = delivered_order_rows(ds) if orders is None else orders
+    rows = delivered_order_rows(ds)
     pairs = (
         rows.where(F.col(ACCOUNT).isNotNull() & F.col(PURCHASED).isNotNull())
         .select(ACCOUNT, month_start(PURCHASED).alias("month"))
@@ -168,12 +168,12 @@ def cohort_month_counts(pairs: DataFrame, customer_key: str) -> DataFrame:
     return counts.withColumn("cohort_customers", size)
 
 
-def cohort_retention(ds: Dataset, customer_key: str = ACCOUNT, orders: DataFrame | None = None) -> DataFrame:
+def cohort_retention(ds: Dataset, customer_key: str = ACCOUNT) -> DataFrame:
     """Distinct buyers per cohort and calendar month and their percentage of the cohort.
 
     Only (cohort, month) pairs that occur are listed, sorted by both months.
     """
-    counts = cohort_month_counts(customer_months(ds, customer_key, orders), customer_key)
+    counts = cohort_month_counts(customer_months(ds, customer_key), customer_key)
     return counts.select(
         month_label("cohort").alias("cohort_month"),
         month_label("month").alias("order_month"),
@@ -184,13 +184,13 @@ def cohort_retention(ds: Dataset, customer_key: str = ACCOUNT, orders: DataFrame
 
 
 def cohort_count_matrix(
-    ds: Dataset, periods: int = 12, customer_key: str = ACCOUNT, orders: DataFrame | None = None
+    ds: Dataset, periods: int = 12, customer_key: str = ACCOUNT
 ) -> DataFrame:
     """Distinct buyers by cohort and months since first purchase, columns ``m0`` ... ``m{periods-1}``.
 
     Cells without buyers are 0; offsets of ``periods`` or more are not shown.
     """
-    pairs = with_cohort(customer_months(ds, customer_key, orders), customer_key)
+    pairs = with_cohort(customer_months(ds, customer_key), customer_key)
     offsets = (
         pairs.withColumn("offset", month_offset("cohort", "month"))
         .where(F.col("offset") < periods)
@@ -208,13 +208,12 @@ def retention_matrix(
     cohorts: int = 12,
     periods: int = 7,
     customer_key: str = ACCOUNT,
-    orders: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`cohort_count_matrix` as percentages of ``m0`` for the earliest ``cohorts`` cohorts.
 
     Rounded once to 1 decimal with halves to even, as the heatmap shows it; ``m0`` is 100.0.
     """
-    counts = cohort_count_matrix(ds, periods, customer_key, orders).orderBy("cohort_month").limit(cohorts)
+    counts = cohort_count_matrix(ds, periods, customer_key).orderBy("cohort_month").limit(cohorts)
     return counts.select(
         "cohort_month",
         *[
@@ -224,13 +223,13 @@ def retention_matrix(
     ).orderBy("cohort_month")
 
 
-def repeat_purchase_rate(ds: Dataset, customer_key: str = ACCOUNT, orders: DataFrame | None = None) -> DataFrame:
+def repeat_purchase_rate(ds: Dataset, customer_key: str = ACCOUNT) -> DataFrame:
     """Percentage of customers with more than one delivered order row (identical repeats once).
 
     NULL account ids are left out; NULL when there are no customers.
     """
     _check_key(customer_key)
-    rows = delivered_orders(ds) if orders is None else orders
+    rows = delivered_orders(ds)
     if customer_key == ACCOUNT:
         return repeat_rate_of_rows(rows)
     per_account = rows.where(F.col(ACCOUNT).isNotNull()).groupBy(ACCOUNT).agg(F.count(F.lit(1)).alias("n"))

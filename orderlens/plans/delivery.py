@@ -39,20 +39,19 @@ def delivery_time_by_review(ds: Dataset) -> DataFrame:
     )
 
 
-def _reviewed_delivered(ds: Dataset, orders: DataFrame | None) -> DataFrame:
-    base = delivered_orders(ds) if orders is None else orders
-    return with_order_dates(base).select("order_id", "delivery_days").join(
+def _reviewed_delivered(ds: Dataset) -> DataFrame:
+    return with_order_dates(delivered_orders(ds)).select("order_id", "delivery_days").join(
         ds.reviews.select("order_id", "review_score"), "order_id", "left"
     )
 
 
-def delivery_days_by_review(ds: Dataset, orders: DataFrame | None = None) -> DataFrame:
+def delivery_days_by_review(ds: Dataset) -> DataFrame:
     """Mean whole delivery days per score over delivered orders, unrounded.
 
     Reviews are left-joined, so an order with two reviews counts twice; rows without whole
     days or score drop out.
     """
-    rows = _reviewed_delivered(ds, orders).where(
+    rows = _reviewed_delivered(ds).where(
         F.col("delivery_days").isNotNull() & F.col("review_score").isNotNull()
     )
     return (
@@ -62,18 +61,17 @@ def delivery_days_by_review(ds: Dataset, orders: DataFrame | None = None) -> Dat
     )
 
 
-def average_delivery_days(ds: Dataset, orders: DataFrame | None = None) -> DataFrame:
+def average_delivery_days(ds: Dataset) -> DataFrame:
     """Mean whole delivery days, each delivered order row once, rounded to 1 decimal."""
-    base = delivered_orders(ds) if orders is None else orders
-    rows = with_order_dates(base)
+    rows = with_order_dates(delivered_orders(ds))
     return rows.agg(
         rounded_double(F.sum("delivery_days"), F.count("delivery_days"), 1).alias("avg_delivery_days")
     )
 
 
-def review_weighted_delivery_days(ds: Dataset, orders: DataFrame | None = None) -> DataFrame:
+def review_weighted_delivery_days(ds: Dataset) -> DataFrame:
     """Mean whole delivery days after the left join to reviews: an order counts once per review row."""
-    rows = _reviewed_delivered(ds, orders)
+    rows = _reviewed_delivered(ds)
     return rows.agg(
         rounded_double(F.sum("delivery_days"), F.count("delivery_days"), 1).alias("avg_delivery_days")
     )
