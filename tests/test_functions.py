@@ -68,3 +68,34 @@ def test_month_bounds_cover_whole_months(spark):
 def test_null_inputs_stay_null(spark):
     df = spark.createDataFrame([(None, dt.datetime(2018, 1, 1))], "a timestamp_ntz, b timestamp_ntz")
     assert tuple(df.select(whole_days("a", "b"), month_label("a"), F.lit(1)).first()) == (None, None, 1)
+
+
+def test_rounded_ratio_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(
+        st.tuples(st.integers(-10**30, 10**30), st.integers(1, 10**12), st.integers(0, 4), st.booleans()),
+        min_size=1,
+        max_size=40,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(cases):
+        df = spark.createDataFrame([(Decimal(a), b, d) for a, b, d, _ in cases], "a decimal(38,0), b bigint, d int")
+        for digits in (0, 2):
+            for half_even in (False, True):
+                got = [r[0] for r in df.select(rounded_ratio("a", "b", digits, half_even=half_even)).collect()]
+                mode = ROUND_HALF_EVEN if half_even else ROUND_HALF_UP
+                want = [
+                    (Decimal(a) / Decimal(b)).quantize(Decimal(1).scaleb(-digits), rounding=mode)
+                    for a, b, _, _ in cases
+                ]
+                assert got == want
+
+    from decimal import localcontext
+
+    with localcontext() as ctx:
+        ctx.prec = 80
+        check()

@@ -80,6 +80,16 @@ def test_upsert_is_idempotent_and_removes_emptied_months(spark, scratch):
     assert rows(final) == rows(revenue.monthly_revenue(ds))
 
 
+def test_upsert_takes_empty_batches(spark, scratch):
+    ds = fixture.build(spark)
+    store = os.path.join(scratch, "store")
+    assert rows(upsert_monthly_revenue(spark, store, "0", ds.orders.limit(0), ds.items.limit(0))) == []
+    upsert_monthly_revenue(spark, store, "1", ds.orders, ds.items.limit(0))
+    assert rows(upsert_monthly_revenue(spark, store, "2", ds.orders.limit(0), ds.items)) == rows(
+        revenue.monthly_revenue(ds)
+    )
+
+
 def test_upsert_leaves_old_version_when_a_run_fails(spark, scratch):
     ds = fixture.build(spark)
     store = os.path.join(scratch, "store")
