@@ -80,7 +80,7 @@ def kpis(ds: Dataset) -> DataFrame:
     rows = _delivered_with_items(ds)
     money = _order_values(rows).agg(
         F.coalesce(money_sum("value_sum"), _zero()).alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(F.col("order_id").isNotNull()).alias("total_orders"),
         _order_value_mean().alias("avg_order_value"),
     )
     # Both parts read the same joined rows, so their scans and shuffles are planned once.

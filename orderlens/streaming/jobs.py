@@ -15,30 +15,23 @@ which streaming aggregation does not offer, come from a second query that drops
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from orderlens.functions.dates import month_label, month_start
-from orderlens.functions.dates import SECONDS_PER_DAY
-from orderlens.functions.numbers import rounded_double, total_value
+from orderlens.functions.dates import SECONDS_PER_DAY, month_label, month_start
+from orderlens.functions.numbers import percentage, rounded_double, rounded_money, total_value
 from orderlens.operators.orders import DELIVERED, DELIVERED_AT, PURCHASED, with_order_dates
-from orderlens.plans import customers, report
-from orderlens.sources.dataset import Dataset
-from orderlens.sources.readers import conform, empty_table
-from orderlens.sources.schemas import (
-    BUYERS,
-    CATEGORY_NAMES,
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    REVIEWS,
-    TableSpec,
-    ddl,
-)
-from orderlens.streaming.store import commit_version, read_current
+from orderlens.operators.reshape import one_row
+from orderlens.plans import customers
+from orderlens.sources.readers import conform
+from orderlens.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec, ddl
+from orderlens.streaming.store import commit_version, fold_totals, read_current
 
 
 def table_stream(
@@ -282,59 +275,94 @@ def run_cohort_retention(spark, orders_dir, state_dir, max_files_per_trigger=Non
 
 _TAG = "_table"
 
+ORDER_TOTALS = ["revenue", "orders", "orders_with_items"]
+ACCOUNT_TOTALS = ["accounts", "repeaters"]
+
+
+def _order_state_step(key, batches, state):
+    """Per order: fold new distinct delivered rows and item rows into the state, emit the change.
+
+    State: distinct delivered rows (k), item value sum and count, item rows. The order's
+    revenue is k times its item value sum; it counts as an order once k > 0, and as an order
+    with items once it also has item rows.
+    """
+    k, value, rows = (state.get[0], Decimal(state.get[1]), state.get[2]) if state.exists else (0, Decimal(0), 0)
+    new_k, new_value, new_rows = k, value, rows
+    for pdf in batches:
+        is_order = pdf[_TAG] == "orders"
+        new_k += int(is_order.sum())
+        items = pdf[~is_order]
+        new_rows += len(items)
+        new_value += sum((v for v in items["tv"] if v is not None and v == v), Decimal(0))
+    state.update((new_k, str(new_value), new_rows))
+    if key[0] is None:
+        return
+    revenue = new_value * new_k - value * k
+    orders = int(k == 0 and new_k > 0)
+    with_items = int(new_k > 0 and new_rows > 0) - int(k > 0 and rows > 0)
+    if revenue or orders or with_items:
+        yield pd.DataFrame({"revenue": [revenue], "orders": [orders], "orders_with_items": [with_items]})
+
+
+def _account_state_step(key, batches, state):
+    """Per account: count distinct delivered rows; emit when it becomes known or a repeater."""
+    n = state.get[0] if state.exists else 0
+    new_n = n + sum(len(pdf) for pdf in batches)
+    state.update((new_n,))
+    if key[0] is not None and (n == 0 or n < 2 <= new_n):
+        yield pd.DataFrame({"accounts": [int(n == 0)], "repeaters": [int(n < 2 <= new_n)]})
+
 
 def start_kpis(
     spark: SparkSession, orders_dir: str, items_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None
 ) -> list[StreamingQuery]:
-    """Lands delivered order rows and item rows, then recomputes the headline numbers.
+    """Keeps the headline numbers current with per-order and per-account streaming state.
 
-    Both streams feed one query, so landing and recomputing happen in one ordered sequence.
-    An item that arrives before its order simply waits in the landed items. The numbers are
-    recomputed from the landed rows after each batch.
+    Repeated order rows are dropped by the state store. One query folds order and item rows
+    by ``order_id`` (an item may come before its order), the other counts distinct delivered
+    rows by account; each emits only changes, which are added to small running totals.
     """
     orders = table_stream(spark, orders_dir, ORDERS, max_files_per_trigger=max_files_per_trigger)
     items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger)
-    both = (
-        orders.where(F.col("order_status") == F.lit(DELIVERED))
-        .withColumn(_TAG, F.lit("orders"))
-        .unionByName(items.withColumn(_TAG, F.lit("items")), allowMissingColumns=True)
+    delivered = orders.where(F.col("order_status") == F.lit(DELIVERED)).dropDuplicates()
+    both = delivered.select("order_id", F.lit("orders").alias(_TAG), F.lit(None).cast("decimal(19,2)").alias("tv"))
+    both = both.unionByName(items.select("order_id", F.lit("items").alias(_TAG), total_value().alias("tv")))
+    per_order = both.groupBy("order_id").applyInPandasWithState(
+        _order_state_step,
+        "revenue decimal(38,2), orders long, orders_with_items long",
+        "k long, value string, item_rows long",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    per_account = delivered.groupBy("customer_id").applyInPandasWithState(
+        _account_state_step,
+        "accounts long, repeaters long",
+        "n long",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
-    landed = f"{state_dir}/landed"
-    result_root = f"{state_dir}/kpis"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for table, spec in (("orders", ORDERS), ("items", ITEMS)):
-                rows = batch.where(F.col(_TAG) == table).select(*spec.column_names)
-                rows.write.mode("overwrite").parquet(f"{landed}/{table}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-        spark_ = batch.sparkSession
 
-        def landed_table(table: str, spec: TableSpec) -> DataFrame:
-            df = spark_.read.schema(f"{ddl(spec)}, batch bigint").parquet(f"{landed}/{table}")
-            return df.where(F.col("batch") <= batch_id).select(*spec.column_names)
-
-        ds = Dataset(
-            orders=landed_table("orders", ORDERS),
-            items=landed_table("items", ITEMS),
-            payments=lambda: empty_table(spark_, PAYMENTS),
-            reviews=lambda: empty_table(spark_, REVIEWS),
-            customers=lambda: empty_table(spark_, BUYERS),
-            products=lambda: empty_table(spark_, PRODUCTS),
-            categories=lambda: empty_table(spark_, CATEGORY_NAMES),
-        )
-        commit_version(report.kpis(ds), result_root, batch_id)
+    def fold(root: str, columns: list[str]):
+        return lambda batch, batch_id: fold_totals(batch, root, batch_id, columns)
 
-    return [_start(both, state_dir, "kpis", "append", fold, trigger)]
+    return [
+        _start(per_order, state_dir, "order_totals", "append", fold(f"{state_dir}/order_totals", ORDER_TOTALS), trigger),
+        _start(
+            per_account, state_dir, "account_totals", "append", fold(f"{state_dir}/account_totals", ACCOUNT_TOTALS), trigger
+        ),
+    ]
 
 
 def kpis_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_current(
-        spark,
-        f"{state_dir}/kpis",
-        "total_revenue decimal(28,2), total_orders bigint, avg_order_value decimal(28,2), repeat_rate_pct double",
+    """The four numbers from the running totals; before any batch, no orders."""
+    money = read_current(spark, f"{state_dir}/order_totals", "revenue decimal(38,2), orders long, orders_with_items long")
+    accounts = read_current(spark, f"{state_dir}/account_totals", "accounts long, repeaters long")
+    both = one_row([money, accounts], ORDER_TOTALS + ACCOUNT_TOTALS)
+    return both.select(
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        rounded_money(F.col("revenue"), F.col("orders_with_items")).alias("avg_order_value"),
+        percentage(F.col("repeaters"), F.col("accounts")).alias("repeat_rate_pct"),
     )
 
 

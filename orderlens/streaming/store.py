@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_current.json"
 
@@ -73,3 +74,19 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     if state is None:
         return spark.createDataFrame([], schema) if schema else None
     return spark.read.parquet(state["path"])
+
+
+def fold_totals(deltas: DataFrame, root: str, batch_id: int, columns: list[str]) -> None:
+    """Adds the column sums of ``deltas`` to the running one-row totals at ``root`` as version ``batch_id``.
+
+    The new totals start from the latest committed version before ``batch_id``, so a batch
+    run again after a stop yields the same version instead of adding twice.
+    """
+    spark = deltas.sparkSession
+    state = read_pointer(spark, root) or {}
+    earlier = [v for v in state.get("versions", []) if v < batch_id]
+    sums = deltas.agg(*[F.sum(c).alias(c) for c in columns])
+    if earlier:
+        sums = spark.read.parquet(version_path(root, max(earlier))).select(*columns).unionByName(sums)
+    totals = sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    commit_version(totals.coalesce(1), root, batch_id, {"versions": sorted(set(earlier + [batch_id]))})
