@@ -19,7 +19,7 @@ from decimal import Decimal
 
 import pandas as pd
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -28,7 +28,6 @@ from orderlens.functions.dates import SECONDS_PER_DAY, month_label, month_start
 from orderlens.functions.numbers import percentage, rounded_double, rounded_money, total_value
 from orderlens.operators.orders import DELIVERED, DELIVERED_AT, PURCHASED, with_order_dates
 from orderlens.operators.reshape import one_row
-from orderlens.plans import customers
 from orderlens.sources.readers import conform
 from orderlens.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec, ddl
 from orderlens.streaming.store import commit_version, fold_totals, read_current
@@ -214,14 +213,49 @@ def run_delivery_time_by_review(spark, reviews_dir, orders, state_dir, max_files
 # Cohort retention: order rows stream in, late and out of order.
 
 
+def _month_index(ts: str) -> Column:
+    """Calendar month as one integer, year * 12 + month - 1."""
+    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
+
+
+def _month_of_index(index: str) -> Column:
+    return F.make_date(F.floor(F.col(index) / 12).cast("int"), (F.col(index) % 12 + 1).cast("int"), F.lit(1))
+
+
+def _cohort_state_step(key, batches, state):
+    """Per customer: fold new purchase months into the state, emit the change of (cohort, month) counts.
+
+    The state is the customer's set of purchase months, at most one per calendar month. When
+    the set grows, the customer's old cells (old cohort, each old month) lose one and the new
+    cells (first month, each month) gain one; cells that both lose and gain cancel out.
+    """
+    old = {int(m) for m in state.get[0].split(",")} if state.exists and state.get[0] else set()
+    new = set(old)
+    for pdf in batches:
+        new.update(int(m) for m in pdf["month_index"])
+    if new == old:
+        return
+    state.update((",".join(str(m) for m in sorted(new)),))
+    change: dict[tuple[int, int], int] = {}
+    if old:
+        for m in old:
+            change[(min(old), m)] = change.get((min(old), m), 0) - 1
+    for m in new:
+        change[(min(new), m)] = change.get((min(new), m), 0) + 1
+    cells = [(c, m, n) for (c, m), n in change.items() if n]
+    if cells:
+        yield pd.DataFrame(cells, columns=["cohort_index", "month_index", "customers"])
+
+
 def start_cohort_retention(
     spark: SparkSession, orders_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None
 ) -> list[StreamingQuery]:
-    """Keeps the distinct (customer, month) pairs and recomputes retention from them.
+    """Keeps distinct buyers per (cohort, month) with per-customer streaming state.
 
-    The state store drops pairs seen before, so each batch appends only new pairs; the
-    pairs, at most one per customer and month, are all that retention needs. A late early
-    order moves its customer to an earlier cohort when the result is recomputed.
+    Repeated (customer, month) pairs are dropped by the state store; each customer's state
+    holds its months, so a late early order moves the customer to an earlier cohort by
+    emitting the change of both cohorts' cells. The changes fold into a table with one row
+    per (cohort, month), from which retention is read.
     """
     orders = table_stream(spark, orders_dir, ORDERS, max_files_per_trigger=max_files_per_trigger)
     pairs = (
@@ -230,40 +264,40 @@ def start_cohort_retention(
             & F.col("customer_id").isNotNull()
             & F.col(PURCHASED).isNotNull()
         )
-        .select("customer_id", month_start(PURCHASED).alias("month"))
-        .dropDuplicates(["customer_id", "month"])
+        .select("customer_id", _month_index(PURCHASED).alias("month_index"))
+        .dropDuplicates(["customer_id", "month_index"])
     )
-    pairs_root = f"{state_dir}/pairs"
-    result_root = f"{state_dir}/retention"
+    changes = pairs.groupBy("customer_id").applyInPandasWithState(
+        _cohort_state_step,
+        "cohort_index int, month_index int, customers long",
+        "months string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    root = f"{state_dir}/cells"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{pairs_root}/batch={batch_id}")
-        spark_ = batch.sparkSession
-        known = spark_.read.schema("customer_id string, month date, batch bigint").parquet(pairs_root)
-        retention = _retention_from_pairs(known.where(F.col("batch") <= batch_id).select("customer_id", "month"))
-        commit_version(retention, result_root, batch_id)
-
-    return [_start(pairs, state_dir, "pairs", "append", fold, trigger)]
-
-
-def _retention_from_pairs(pairs: DataFrame) -> DataFrame:
-    counts = customers.cohort_month_counts(pairs, "customer_id")
-    return counts.select(
-        month_label("cohort").alias("cohort_month"),
-        month_label("month").alias("order_month"),
-        "customers",
-        "cohort_customers",
-        rounded_double(F.col("customers") * F.lit(100), "cohort_customers", 1).alias("retention_rate"),
-    )
+        fold_totals(batch, root, batch_id, ["customers"], keys=["cohort_index", "month_index"])
+
+    return [_start(changes, state_dir, "cohort_cells", "append", fold, trigger)]
 
 
 def cohort_retention_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = read_current(
-        spark,
-        f"{state_dir}/retention",
-        "cohort_month string, order_month string, customers bigint, cohort_customers bigint, retention_rate double",
+    cells = read_current(spark, f"{state_dir}/cells", "cohort_index int, month_index int, customers long")
+    size = F.max(F.when(F.col("month_index") == F.col("cohort_index"), F.col("customers"))).over(
+        Window.partitionBy("cohort_index")
+    )
+    return (
+        cells.withColumn("cohort_customers", size)
+        .select(
+            month_label(_month_of_index("cohort_index")).alias("cohort_month"),
+            month_label(_month_of_index("month_index")).alias("order_month"),
+            F.col("customers").cast("bigint").alias("customers"),
+            F.col("cohort_customers").cast("bigint").alias("cohort_customers"),
+            rounded_double(F.col("customers") * F.lit(100), "cohort_customers", 1).alias("retention_rate"),
+        )
+        .orderBy("cohort_month", "order_month")
     )
-    return rows.orderBy("cohort_month", "order_month")
 
 
 def run_cohort_retention(spark, orders_dir, state_dir, max_files_per_trigger=None) -> DataFrame:

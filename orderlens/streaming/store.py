@@ -76,17 +76,26 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     return spark.read.parquet(state["path"])
 
 
-def fold_totals(deltas: DataFrame, root: str, batch_id: int, columns: list[str]) -> None:
-    """Adds the column sums of ``deltas`` to the running one-row totals at ``root`` as version ``batch_id``.
-
-    The new totals start from the latest committed version before ``batch_id``, so a batch
-    run again after a stop yields the same version instead of adding twice.
+def fold_totals(
+    deltas: DataFrame, root: str, batch_id: int, columns: list[str], keys: list[str] | None = None
+) -> None:
+    """Adds the sums of ``deltas`` to the running totals at ``root``, committed as version ``batch_id``.
+
+    Without ``keys`` the totals are one row; with ``keys`` there is one row per key, and rows
+    whose totals all fall to 0 are dropped. The new totals start from the latest committed
+    version before ``batch_id``, so a batch run again after a stop yields the same version
+    instead of adding twice.
     """
+    keys = keys or []
     spark = deltas.sparkSession
     state = read_pointer(spark, root) or {}
     earlier = [v for v in state.get("versions", []) if v < batch_id]
-    sums = deltas.agg(*[F.sum(c).alias(c) for c in columns])
+    parts = deltas.select(*keys, *columns)
     if earlier:
-        sums = spark.read.parquet(version_path(root, max(earlier))).select(*columns).unionByName(sums)
-    totals = sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
-    commit_version(totals.coalesce(1), root, batch_id, {"versions": sorted(set(earlier + [batch_id]))})
+        parts = spark.read.parquet(version_path(root, max(earlier))).select(*keys, *columns).unionByName(parts)
+    if keys:
+        totals = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+        totals = totals.where(" OR ".join(f"`{c}` <> 0" for c in columns))
+    else:
+        totals = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]).coalesce(1)
+    commit_version(totals, root, batch_id, {"versions": sorted(set(earlier + [batch_id]))})
