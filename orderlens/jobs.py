@@ -14,6 +14,7 @@ from orderlens.plans import (
     customers,
     delivery,
     facts,
+    fulfilment,
     payments,
     profiling,
     report,
@@ -316,3 +317,22 @@ def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
     return reporting.dashboard_report(
         _ds(spark, root), fresh_folder(spark, "dashboard_report"), SLICE_START, SLICE_END, SLICE_STATES
     )
+
+
+# Fulfilment
+
+
+def seller_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.seller_revenue(_ds(spark, root))
+
+
+def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.late_delivery_rate(_ds(spark, root))
+
+
+def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.freight_share_by_state(_ds(spark, root))
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.review_response_time(_ds(spark, root))
