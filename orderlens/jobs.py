@@ -326,6 +326,10 @@ def seller_revenue(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.seller_revenue(_ds(spark, root))
 
 
+def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.order_status_by_month(_ds(spark, root))
+
+
 def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.late_delivery_rate(_ds(spark, root))
 

@@ -1,4 +1,5 @@
-"""The fulfilment side of the marketplace: sellers, late arrivals, freight cost and review answers.
+"""The fulfilment side of the marketplace: sellers, order statuses, late arrivals, freight cost and
+review answers.
 
 Every analysis here aggregates before it joins where it can (items per seller and order,
 items per order), so the joins run at order grain and partial aggregation combines a hot key
@@ -7,12 +8,12 @@ items per order), so the joins run at order grain and partial aggregation combin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import elapsed_seconds, month_label, month_start
 from orderlens.functions.numbers import money_sum, percentage, rounded_double, rounded_ratio, total_value
-from orderlens.operators.orders import DELIVERED_AT, PURCHASED, delivered_orders, with_order_dates
+from orderlens.operators.orders import DELIVERED_AT, PURCHASED, delivered_orders, distinct_orders, with_order_dates
 from orderlens.sources.dataset import Dataset
 
 ESTIMATED_AT = "order_estimated_delivery_date"
@@ -46,6 +47,25 @@ def seller_revenue(ds: Dataset) -> DataFrame:
     )
 
 
+def order_status_by_month(ds: Dataset) -> DataFrame:
+    """How the orders of each purchase month ended up: order rows per status and their share.
+
+    Counts distinct order rows of every status (identical repeats once) per purchase month and
+    ``order_status``; ``share_pct`` is the share of the month's rows, rounded to 1 decimal, so a
+    rising share of ``canceled`` or ``unavailable`` shows up month by month. A NULL month or
+    status is a group of its own. The month totals come from a window over the aggregated
+    (month, status) rows, a handful per month.
+    """
+    counts = (
+        distinct_orders(ds)
+        .groupBy(month_label(month_start(PURCHASED)).alias("month"), "order_status")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    return counts.withColumn(
+        "share_pct", percentage("orders", F.sum("orders").over(Window.partitionBy("month")))
+    ).orderBy(F.col("month").asc_nulls_first(), F.col("order_status").asc_nulls_first())
+
+
 def late_delivery_rate(ds: Dataset) -> DataFrame:
     """Share of delivered orders arriving after their estimated date, per purchase month and review score.
 

@@ -88,3 +88,27 @@ def test_review_response_time(spark, ds):
         (5, "2018-01", 2, 2, 18.8),
         (5, "2018-02", 1, 1, 0.1),
     ]
+
+
+def test_order_status_by_month(spark):
+    extra = [
+        ("o1", "c1", "delivered", "2017-12-31 23:00:00", "2018-01-02 11:00:00"),
+        ("x1", "c6", "canceled", "2017-12-10 00:00:00", None),
+        ("x2", "c6", "shipped", "2017-12-11 00:00:00", None),
+        ("x3", "c6", None, None, None),
+        ("x4", "c6", "canceled", "2018-01-05 00:00:00", None),
+    ]
+    ds = fixture.build(spark, orders=fixture.ORDER_ROWS + extra)
+    # The repeated o1 row counts once; 2018-01 splits two delivered to one canceled.
+    assert rows(fulfilment.order_status_by_month(ds)) == [
+        (None, None, 1, 100.0),
+        ("2017-11", "canceled", 1, 100.0),
+        ("2017-12", "canceled", 1, 25.0),
+        ("2017-12", "delivered", 2, 50.0),
+        ("2017-12", "shipped", 1, 25.0),
+        ("2018-01", "canceled", 1, 33.3),
+        ("2018-01", "delivered", 2, 66.7),
+        ("2018-02", "delivered", 1, 100.0),
+        ("2018-04", "delivered", 2, 100.0),
+        ("2018-06", "delivered", 2, 100.0),
+    ]
