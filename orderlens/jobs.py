@@ -174,6 +174,10 @@ def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_breakdown(_ds(spark, root))
 
 
+def installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    return payments.installment_profile(_ds(spark, root))
+
+
 def payment_share(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_share(_ds(spark, root))
 

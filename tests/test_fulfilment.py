@@ -1,4 +1,5 @@
-"""Hand-checked answers for the seller, late delivery, freight and review answer analyses."""
+"""Hand-checked answers for the seller, order status, late delivery, freight, review answer and
+installment analyses."""
 
 from decimal import Decimal as D
 
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import fixture
-from orderlens.plans import fulfilment
+from orderlens.plans import fulfilment, payments
 from orderlens.sources.schemas import REVIEWS, ddl
 
 
@@ -112,3 +113,16 @@ def test_order_status_by_month(spark):
         ("2018-04", "delivered", 2, 100.0),
         ("2018-06", "delivered", 2, 100.0),
     ]
+
+
+def test_installment_profile(ds):
+    # The canceled o0 drops out; o1's two voucher rows both count.
+    assert rows(payments.installment_profile(ds)) == [
+        ("boleto", 1, 2, D("176.00"), D("88.00"), 100.0),
+        ("credit_card", 2, 1, D("100.00"), D("100.00"), 25.0),
+        ("credit_card", 3, 1, D("145.00"), D("145.00"), 25.0),
+        ("credit_card", 4, 1, D("199.99"), D("199.99"), 25.0),
+        ("credit_card", 6, 1, D("225.00"), D("225.00"), 25.0),
+        ("debit_card", 1, 1, D("100.00"), D("100.00"), 100.0),
+        ("voucher", 1, 2, D("20.00"), D("10.00"), 100.0),
+    ]
