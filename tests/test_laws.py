@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.plans import customers, report, revenue, slicing
+from orderlens.plans import customers, fulfilment, payments, report, revenue, slicing
 from orderlens.sources.readers import load_dataset
 
 AS_OF = "2025-01-01 00:00:00"
@@ -71,8 +71,40 @@ def test_month_range_reaches_the_scan(ds):
     assert "GreaterThanOrEqual(order_purchase_timestamp" in plan
 
 
+def test_statuses_add_up_to_distinct_orders(ds):
+    got = fulfilment.order_status_by_month(ds).agg(F.sum("orders")).first()[0]
+    assert got == ds.orders.dropDuplicates().count()
+
+
+def test_installments_add_up_to_payment_types(ds):
+    per_type = (
+        payments.installment_profile(ds)
+        .groupBy("payment_type")
+        .agg(F.sum("total_value").alias("total_revenue"))
+    )
+    want = payments.payment_breakdown(ds).select("payment_type", "total_revenue")
+    assert sorted(map(tuple, per_type.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_sellers_add_up_to_revenue(ds):
+    total = fulfilment.seller_revenue(ds).agg(F.sum("revenue")).first()[0]
+    assert total == revenue.revenue_summary(ds).first()["total_revenue"]
+
+
 @pytest.mark.parametrize(
-    "name", ["kpis", "key_insights", "cohort_retention", "retention_matrix", "rfm_segments", "top_cities", "slice_kpis"]
+    "name",
+    [
+        "kpis",
+        "key_insights",
+        "cohort_retention",
+        "retention_matrix",
+        "rfm_segments",
+        "top_cities",
+        "slice_kpis",
+        "seller_revenue",
+        "order_status_by_month",
+        "installment_profile",
+    ],
 )
 def test_no_python_in_plans(spark, data_dir, name):
     plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
