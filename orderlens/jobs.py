@@ -334,6 +334,10 @@ def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.order_status_by_month(_ds(spark, root))
 
 
+def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.category_review_scores(_ds(spark, root))
+
+
 def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.late_delivery_rate(_ds(spark, root))
 

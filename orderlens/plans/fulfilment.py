@@ -1,5 +1,5 @@
-"""The fulfilment side of the marketplace: sellers, order statuses, late arrivals, freight cost and
-review answers.
+"""The fulfilment side of the marketplace: sellers, order statuses, late arrivals, freight cost,
+review answers and review scores per category.
 
 Every analysis here aggregates before it joins where it can (items per seller and order,
 items per order), so the joins run at order grain and partial aggregation combines a hot key
@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import elapsed_seconds, month_label, month_start
 from orderlens.functions.numbers import money_sum, percentage, rounded_double, rounded_ratio, total_value
-from orderlens.operators.orders import DELIVERED_AT, PURCHASED, delivered_orders, distinct_orders, with_order_dates
+from orderlens.operators.orders import (
+    DELIVERED_AT,
+    PURCHASED,
+    delivered_order_rows,
+    delivered_orders,
+    distinct_orders,
+    product_categories,
+    with_order_dates,
+)
 from orderlens.sources.dataset import Dataset
 
 ESTIMATED_AT = "order_estimated_delivery_date"
@@ -151,3 +159,45 @@ def review_response_time(ds: Dataset) -> DataFrame:
         )
         .orderBy(F.col("review_score").asc_nulls_first(), F.col("month").asc_nulls_first())
     )
+
+
+def category_review_scores(ds: Dataset) -> DataFrame:
+    """How buyers rate each display category: delivered orders, reviews and the mean score.
+
+    An order counts once in each category among its items; items whose product or category
+    is unknown form the NULL category. An order's scores are its distinct (review, score) rows
+    with a score. ``reviewed_orders`` counts orders with any score, ``reviews`` the scores,
+    ``avg_score`` is their exact mean rounded to 2 decimals and ``low_score_pct`` the share of
+    scores of 1 or 2 (1 decimal). Orders are reduced to (order, category) pairs and reviews to
+    one row per order before they meet, so the join runs at order grain. Most orders first.
+    """
+    pairs = (
+        ds.items.select("order_id", "product_id")
+        .join(delivered_order_rows(ds).select("order_id"), "order_id", "left_semi")
+        .join(product_categories(ds).select("product_id", "category"), "product_id", "left")
+        .select("order_id", "category")
+        .distinct()
+    )
+    scores = (
+        ds.reviews.where(F.col("review_score").isNotNull())
+        .select("review_id", "order_id", "review_score")
+        .distinct()
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("review_count"),
+            F.sum("review_score").alias("score_sum"),
+            F.count(F.when(F.col("review_score") <= 2, F.lit(1))).alias("low_count"),
+        )
+    )
+    rows = pairs.join(scores, "order_id", "left")
+    return (
+        rows.groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("review_count").alias("reviewed_orders"),
+            F.coalesce(F.sum("review_count"), F.lit(0)).alias("reviews"),
+            rounded_double(F.sum("score_sum"), F.sum("review_count"), 2).alias("avg_score"),
+            percentage(F.sum("low_count"), F.sum("review_count")).alias("low_score_pct"),
+        )
+        .orderBy(F.col("orders").desc(), F.col("category").asc_nulls_first())
+    )

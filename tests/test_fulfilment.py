@@ -1,5 +1,5 @@
-"""Hand-checked answers for the seller, order status, late delivery, freight, review answer and
-installment analyses."""
+"""Hand-checked answers for the seller, order status, late delivery, freight, review answer,
+category review and installment analyses."""
 
 from decimal import Decimal as D
 
@@ -126,3 +126,14 @@ def test_installment_profile(ds):
         ("debit_card", 1, 1, D("100.00"), D("100.00"), 100.0),
         ("voucher", 1, 2, D("20.00"), D("10.00"), 100.0),
     ]
+
+
+def test_category_review_scores(ds):
+    # o1 holds books and games and two reviews, so both count in each; o6 has no review;
+    # p4 has no category and p9 no product row, so o5 and o7 form the NULL category.
+    assert rows(fulfilment.category_review_scores(ds)) == [
+        ("books", 3, 2, 3, 4.67, 0.0),
+        (None, 2, 2, 2, 3.0, 50.0),
+        ("games", 2, 2, 3, 3.67, 33.3),
+        ("raro", 2, 2, 2, 3.5, 0.0),
+    ]
