@@ -13,9 +13,10 @@ repeated rows are packed each; an empty table gives an empty table.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,30 +30,19 @@ from orderlens.llm.text_arrays import map_texts
 
 CAPACITY = 1024
 END_TOKEN = 2
-CACHED_WORDS = 500_000
 
-# Byte-level tokenizers always begin a new token at a single space before a visible character.
-_BREAK = re.compile(r"(?= [!-~À-ÖØ-öø-ɏ])")
+# How the byte-level vocabulary splits a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """Token ids of whole texts; the ids of recent words are kept, so most words are encoded once."""
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    """The byte-pair encoder for a file of ranked tokens; names of special tokens in a text are ordinary text."""
+    import tiktoken
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        split = [_BREAK.split(t) if t else [] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words} - self.known.keys())
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [[i for w in words for i in self.known[w]] for words in split]
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -71,12 +61,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "
     )
 
     def make():
-        encoder = WordTokenizer(tokenizer)
+        encoder = load_tokenizer(tokenizer)
 
         def compute(texts: pa.Array) -> list:
             rows = []
-            for ids in encoder.encode(texts.to_pylist()):
-                ids = np.array([*ids, END_TOKEN], dtype="<u4")
+            for text in texts:
+                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_TOKEN], dtype="<u4")
                 ends = list(range(len(ids), 0, -capacity))[::-1]
                 rows.append(
                     [
@@ -203,7 +193,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def _tokenizer_path(folder: str | None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
