@@ -4,7 +4,7 @@ How pieces of a few hundred to a thousand tokens fit together depends only on ho
 each length. The plan is therefore made on that histogram, which has one count for each
 length up to the capacity whatever the number of documents. For the longest remaining length the
 planner looks for one, two or three lengths that fill the gap exactly, and takes the
-combination as often as its counts allow. What has no exact complement is packed by best fit.
+combination as often as its counts allow. Where there is none, it packs by best fit.
 Each piece then finds its place from its length and its number among pieces of that length.
 
 Defined results: a NULL text is an empty one, and an empty document is its end token alone;
@@ -84,66 +84,59 @@ def token_pieces(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "
     return made.select(*[F.col(f"`{c}`") for c in made.columns[:-1] if c.lower() not in taken], F.inline("_pieces"))
 
 
-def _exact_complement(counts: np.ndarray, longest: int, gap: int, pairs: np.ndarray) -> tuple[int, ...] | None:
-    """One, two or three available lengths that sum to ``gap``, longer ones first."""
+def _exact_complement(counts: np.ndarray, gap: int, pairs: np.ndarray) -> tuple[int, ...] | None:
+    """One, two or three available lengths that sum to ``gap``, longer ones first.
+
+    ``pairs`` says for each sum whether two available lengths may make it.
+    """
 
     def enough(*lengths: int) -> bool:
-        return all(counts[x] >= n for x, n in Counter((longest, *lengths)).items())
+        return all(counts[x] >= n for x, n in Counter(lengths).items())
 
-    if counts[gap] and enough(gap):
+    if counts[gap]:
         return (gap,)
-    for first in (0, *np.flatnonzero(counts[:gap])[::-1]):
-        rest = gap - int(first)
+    for first in (0, *np.flatnonzero(counts[:gap])[::-1].tolist()):
+        rest = gap - first
         if rest < 2 or not pairs[rest]:
             continue
-        a = np.flatnonzero(counts[(rest + 1) // 2 : rest])[::-1] + (rest + 1) // 2
-        for x in a[counts[rest - a] > 0].tolist():
-            found = (x, rest - x) if not first else (int(first), x, rest - x)
+        longer = np.flatnonzero(counts[(rest + 1) // 2 : rest])[::-1] + (rest + 1) // 2
+        for x in longer[counts[rest - longer] > 0].tolist():
+            found = (x, rest - x) if not first else (first, x, rest - x)
             if enough(*found):
                 return found
     return None
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of lengths, and how often to make each, that use up ``counts`` (pieces by length)."""
+    """Combinations of lengths, and how often to make each, that use up ``counts`` (pieces by length).
+
+    The longest remaining length comes first. Where nothing fills its gap exactly, the longest
+    piece that fits goes in, and what is left of the gap is tried again.
+    """
     counts = np.array(counts, dtype=np.int64)
     capacity, plan = len(counts) - 1, []
-
-    def take(lengths: tuple[int, ...]) -> None:
-        uses = Counter(lengths)
-        times = min(int(counts[x]) // n for x, n in uses.items())
-        for x, n in uses.items():
-            counts[x] -= n * times
-        plan.append((lengths, times))
-
-    def pair_sums() -> np.ndarray:
-        there = (counts > 0).astype(np.float32)
-        return np.convolve(there, there)[: capacity + 1] > 0.5
-
-    pairs, there = pair_sums(), np.count_nonzero(counts)
-    left = np.zeros_like(counts)
-    for longest in range(capacity, 0, -1):
-        while counts[longest]:
-            gap = capacity - longest
-            found = _exact_complement(counts, longest, gap, pairs) if gap else ()
-            if found is None:
-                left[longest], counts[longest] = counts[longest], 0
-            else:
-                take((longest, *found))
-            if np.count_nonzero(counts) != there:
-                pairs, there = pair_sums(), np.count_nonzero(counts)
-    counts += left
     for longest in range(capacity, 0, -1):
         while counts[longest]:
-            lengths, gap = [longest], capacity - longest
+            there = (counts > 0).astype(np.float32)
+            pairs = np.convolve(there, there)[: capacity + 1] > 0.5
+            lengths, gap, free = [longest], capacity - longest, counts.copy()
+            free[longest] -= 1
             while gap:
-                free = counts[: gap + 1] - np.bincount(lengths, minlength=capacity + 1)[: gap + 1]
-                fits = np.flatnonzero(free > 0)
-                if not len(fits):
-                    break
-                lengths.append(int(fits[-1]))
-                gap -= lengths[-1]
-            take(tuple(lengths))
+                found = _exact_complement(free, gap, pairs)
+                if found is None:
+                    fitting = np.flatnonzero(free[: gap + 1])
+                    if not len(fitting):
+                        break
+                    found = (int(fitting[-1]),)
+                for x in found:
+                    free[x] -= 1
+                    gap -= x
+                lengths += found
+            uses = Counter(lengths)
+            times = min(int(counts[x]) // n for x, n in uses.items())
+            for x, n in uses.items():
+                counts[x] -= n * times
+            plan.append((tuple(lengths), times))
     return plan
 
 
