@@ -1,5 +1,5 @@
 WITH d AS (SELECT DISTINCT * FROM shop_orders WHERE order_status = 'delivered'),
-p AS (SELECT order_id, sum(price) AS ps, sum(freight_value) AS fs FROM order_items GROUP BY order_id),
+p AS (SELECT order_id, sum(price) AS ps, sum(freight_value) AS fs FROM order_items WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY order_id),
 j AS (SELECT d.order_id, b.customer_state, strftime(d.order_purchase_timestamp, '%Y-%m') AS month, p.ps, p.fs
       FROM d JOIN p ON d.order_id = p.order_id JOIN buyers b ON d.customer_id = b.customer_id),
 g AS (SELECT customer_state, month, count(DISTINCT order_id) AS n,

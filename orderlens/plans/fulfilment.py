@@ -78,14 +78,14 @@ def late_delivery_rate(ds: Dataset) -> DataFrame:
     """Share of delivered orders arriving after their estimated date, per purchase month and review score.
 
     Counts distinct delivered order rows that have a delivery date; an order is late when it
-    reached the buyer strictly after ``order_estimated_delivery_date``. An order counts once in
+    reached the buyer on a later day than promised: a parcel that comes during the promised day is in time. An order counts once in
     each review score it has (distinct scores), and orders without a review, or with only NULL
     scores, form the NULL score. ``late_pct`` is rounded to 1 decimal.
     """
     orders = delivered_orders(ds).where(F.col(DELIVERED_AT).isNotNull()).select(
         "order_id",
         month_label(month_start(PURCHASED)).alias("month"),
-        (F.col(DELIVERED_AT) > F.col(ESTIMATED_AT)).alias("late"),
+        (F.to_date(DELIVERED_AT) > F.to_date(ESTIMATED_AT)).alias("late"),
     )
     scores = ds.reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score").distinct()
     rows = orders.join(scores, "order_id", "left")
@@ -103,11 +103,13 @@ def late_delivery_rate(ds: Dataset) -> DataFrame:
 def freight_share_by_state(ds: Dataset) -> DataFrame:
     """Freight as a share of item price per buyer state and purchase month, over delivered orders.
 
-    Items are summed per order before meeting the orders and buyers; ``freight_pct`` is
+    Items that lack a price or a freight charge are left out, so both sums cover the same items. Items
+    are summed per order before meeting the orders and buyers; ``freight_pct`` is
     ``100 * freight / price`` rounded to 2 decimals (NULL when the price total is 0).
     Orders whose buyer is unknown drop out; a NULL state is a group of its own.
     """
-    per_order = ds.items.groupBy("order_id").agg(
+    both = ds.items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    per_order = both.groupBy("order_id").agg(
         F.sum("price").alias("price_sum"),
         F.sum("freight_value").alias("freight_sum"),
     )

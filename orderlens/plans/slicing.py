@@ -66,8 +66,6 @@ def slice_dataset(
 
     Orders keep every status, identical repeats once. Buyers, products and categories stay whole.
     """
-    if start_month is None and end_month is None and states is None:
-        return ds.with_tables(orders=distinct_orders(ds), orders_distinct=True)
     kept = filter_states(filter_month_range(distinct_orders(ds), start_month, end_month), ds.customers, states)
     kept = kept.select(*ds.orders.columns)
     keys = kept.select("order_id")
