@@ -8,14 +8,13 @@ dropped. The category translation is optional; every other table is required.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.sources.dataset import Dataset
-from orderlens.sources.schemas import BY_NAME, KEY, TABLES, TableSpec, ddl
+from orderlens.sources.schemas import KEY, TABLES, TableSpec, ddl
 
 _BOM = "\ufeff"
 
@@ -24,40 +23,26 @@ class MissingTableError(FileNotFoundError):
     """Raised when required tables cannot be found; the message names all of them."""
 
 
-def find_table_path(root: str, name: str, files: Mapping[str, str] | None = None) -> tuple[str, str] | None:
+def find_table_path(
+    spark: SparkSession, root: str, name: str, files: Mapping[str, str] | None = None
+) -> tuple[str, str] | None:
     """Locates a table under ``root``; returns ``(path, format)`` or ``None``.
 
-    ``files`` may map a table name to its own file or folder name under ``root``.
-    Remote file systems are left to Spark: for a URI with a scheme the Parquet path is assumed.
+    ``files`` may map a table name to its own file or folder name under ``root``. The file system
+    that ``root`` belongs to is asked, so local and remote folders are searched alike.
     """
-    if files and name in files:
-        candidates = [files[name]]
-    else:
-        candidates = [f"{name}.parquet", f"{name}.csv", name]
-    if "://" in root and not root.startswith("file:"):
-        rel = candidates[0]
-        return f"{root.rstrip('/')}/{rel}", _format_of(rel, None)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    for rel in candidates:
-        path = os.path.join(local_root, rel)
-        if os.path.exists(path):
-            return path, _format_of(rel, path)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for rel in [files[name]] if files and name in files else [f"{name}.parquet", f"{name}.csv", name]:
+        path = f"{root.rstrip('/')}/{rel}"
+        if fs.exists(path_of(path)):
+            names = [rel]
+            if not rel.lower().endswith(".parquet") and fs.getFileStatus(path_of(path)).isDirectory():
+                names = [f.getPath().getName() for f in fs.listStatus(path_of(path))]
+            return path, "csv" if any(n.lower().endswith((".csv", ".csv.gz")) for n in names) else "parquet"
     return None
 
 
-def _format_of(rel: str, path: str | None) -> str:
-    lower = rel.lower()
-    if lower.endswith(".csv") or lower.endswith(".csv.gz"):
-        return "csv"
-    if lower.endswith(".parquet"):
-        return "parquet"
-    if path and os.path.isdir(path):
-        names = [n.lower() for n in os.listdir(path)]
-        if any(n.endswith(".csv") or n.endswith(".csv.gz") for n in names):
-            return "csv"
-    return "parquet"
-
-
 def read_table(
     spark: SparkSession,
     path: str,
@@ -113,15 +98,6 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], ddl(spec))
 
 
-def read_optional_table(spark: SparkSession, root: str, spec: TableSpec, files=None, **options) -> DataFrame:
-    """Reads a table if its file exists, otherwise returns it empty."""
-    found = find_table_path(root, spec.name, files)
-    if found is None:
-        return empty_table(spark, spec)
-    path, fmt = found
-    return read_table(spark, path, spec, fmt, **options)
-
-
 def load_dataset(
     spark: SparkSession, root: str, files: Mapping[str, str] | None = None, **options
 ) -> Dataset:
@@ -129,7 +105,7 @@ def load_dataset(
 
     Files are located at once, but each table is opened only when an analysis first uses it.
     """
-    found = {t.name: find_table_path(root, t.name, files) for t in TABLES}
+    found = {t.name: find_table_path(spark, root, t.name, files) for t in TABLES}
     missing = [t.name for t in TABLES if t.required and found[t.name] is None]
     if missing:
         raise MissingTableError(f"required tables not found under {root}: {', '.join(missing)}")
@@ -164,7 +140,3 @@ def table_row_counts(ds: Dataset) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def spec_of(name: str) -> TableSpec:
-    return BY_NAME[name]

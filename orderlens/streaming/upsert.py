@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import month_label, month_start
 from orderlens.operators.orders import DELIVERED, PURCHASED, item_totals
 from orderlens.functions.numbers import money_sum
-from orderlens.sources.schemas import ITEMS, ORDERS, ddl
+from orderlens.sources.schemas import ITEMS, ORDERS
 from orderlens.streaming.store import commit_version, read_current, read_pointer
 
 RESULT_DDL = "month string, total_orders bigint, monthly_revenue decimal(28,2)"
 
 
-def _landed(spark: SparkSession, root: str, table: str, spec, applied: list[str]) -> DataFrame:
-    df = spark.read.schema(f"{ddl(spec)}, batch string").parquet(f"{root}/landed/{table}")
-    return df.where(F.col("batch").isin(applied)).select(*spec.column_names)
+def _landed(spark: SparkSession, root: str, table: str, spec, last: int) -> DataFrame:
+    """The rows of the batches up to number ``last``, with keys of the type they came in."""
+    df = spark.read.parquet(f"{root}/landed/{table}")
+    return df.where(F.col("batch") <= last).select(*spec.column_names)
 
 
 def _monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -53,16 +54,18 @@ def upsert_monthly_revenue(
 
     new_orders = orders.where(F.col("order_status") == F.lit(DELIVERED)).select(*ORDERS.column_names)
     new_items = items.select(*ITEMS.column_names)
-    new_orders.write.mode("overwrite").parquet(f"{store}/landed/orders/batch={batch_id}")
-    new_items.write.mode("overwrite").parquet(f"{store}/landed/items/batch={batch_id}")
+    # Folders carry the batch's number: an id may hold characters that folder names can't.
+    version = int(state.get("version", 0)) + 1
+    new_orders.write.mode("overwrite").parquet(f"{store}/landed/orders/batch={version}")
+    new_items.write.mode("overwrite").parquet(f"{store}/landed/items/batch={version}")
 
     now = applied + [batch_id]
-    all_orders = _landed(spark, store, "orders", ORDERS, now)
-    all_items = _landed(spark, store, "items", ITEMS, now)
+    all_orders = _landed(spark, store, "orders", ORDERS, version)
+    all_items = _landed(spark, store, "items", ITEMS, version)
 
     touched = (
-        spark.read.parquet(f"{store}/landed/orders/batch={batch_id}").select("order_id")
-        .unionByName(spark.read.parquet(f"{store}/landed/items/batch={batch_id}").select("order_id"))
+        spark.read.parquet(f"{store}/landed/orders/batch={version}").select("order_id")
+        .unionByName(spark.read.parquet(f"{store}/landed/items/batch={version}").select("order_id"))
         .distinct()
     )
     # Months the batch can change: those of every delivered row of a touched order.
@@ -82,6 +85,5 @@ def upsert_monthly_revenue(
     kept = previous.join(changed, F.col("month").eqNullSafe(F.col("changed_month")), "left_anti")
     table = kept.unionByName(recomputed)
 
-    version = int(state.get("version", 0)) + 1
     commit_version(table, store, version, {"applied": now})
     return read_current(spark, store, RESULT_DDL)
