@@ -306,10 +306,19 @@ def document_scores(network: GatedNetwork, texts: pa.Array) -> np.ndarray:
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> GatedNetwork:
-    """A network fitted to at most ``per_class`` toxic and as many clean labelled documents."""
+    """A network fitted to at most ``per_class`` toxic and as many clean labelled documents.
+
+    The sample has a larger share of toxic documents than the labels; the curve is moved by the ratio of
+    the odds, so that scores are probabilities for documents as they come.
+    """
     rows = labelled_sample(documents, labels, "toxic", per_class).toArrow()
     rows = rows.sort_by([("label", "ascending"), ("text", "ascending")])
-    return fit_network(rows["text"].to_pylist(), rows["label"].to_pylist())
+    toxic = rows["label"].to_pylist()
+    network = fit_network(rows["text"].to_pylist(), toxic)
+    share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    if 0 < sum(toxic) < len(toxic) and 0 < share < 1:
+        network.p["curve"][1] += np.log(share / (1 - share)) - np.log(sum(toxic) / (len(toxic) - sum(toxic)))
+    return network
 
 
 def score_toxicity(
