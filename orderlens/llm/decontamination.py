@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from orderlens.llm.text_arrays import PLAIN_WORD, map_texts, row_numbers, span_hashes, text_bytes, word_spans
+from orderlens.llm.text_arrays import PLAIN_WORD, map_texts, span_hashes, text_bytes, word_spans
 
 # 1: the word must be equal, 0: it is ignored.
 MASKS = ("111010110111", "110111011011", "101101111101")
