@@ -1,20 +1,15 @@
 """Streaming jobs over folders that receive new table files.
 
 Each ``start_*`` function starts the streaming queries of one analysis and returns them;
-each ``*_result`` function reads the current result from the job's state folder; each
+``refresh_*`` or ``*_result`` gives the current result from the job's state folder; each
 ``run_*`` function processes every file present, stops, and returns the result. Run a
 ``run_*`` function again, or start the queries with a processing-time trigger, to take in
 files that arrived since: progress lives in checkpoints under the state folder, so no row
 is lost or counted twice across stops.
-
-Sums and counts are kept by Spark's own streaming aggregation. Distinct order counts,
-which streaming aggregation does not offer, come from a second query that drops repeated
-(group, order) pairs, with the pairs held in the state store, and counts the remainder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 
 import pandas as pd
@@ -30,7 +25,7 @@ from orderlens.operators.orders import DELIVERED, DELIVERED_AT, PURCHASED, with_
 from orderlens.operators.reshape import one_row
 from orderlens.sources.readers import conform
 from orderlens.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec, ddl
-from orderlens.streaming.store import commit_version, fold_totals, read_current
+from orderlens.streaming.store import commit_version, fold_totals, folder_exists, read_current, read_pointer
 
 
 def table_stream(
@@ -50,18 +45,35 @@ def table_stream(
     return conform(reader.load(path), spec)
 
 
-def _snapshot_sink(root: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    """A foreachBatch function that commits each batch's complete result as a new version.
+def _sums_sink(root: str, keys: list[str], sums: list[Column]):
+    """A foreachBatch function that stores each batch's sums per order under the batch's number.
 
-    A batch run again after a stop writes the same version again, so the table is idempotent.
+    A batch run again after a stop replaces its own sums. Earlier batches are not read or written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_version(finish(batch) if finish else batch, root, batch_id)
+        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     return write
 
 
+def _stored_sums(spark: SparkSession, root: str, keys: str, sums: dict[str, str]) -> DataFrame:
+    """The sums per order over all batches so far."""
+    columns = ", ".join([keys, *(f"{c} {kind}" for c, kind in sums.items())])
+    if not folder_exists(spark, root):
+        return spark.createDataFrame([], columns)
+    names = [k.split()[0] for k in keys.split(", ")]
+    return spark.read.schema(f"{columns}, batch bigint").parquet(root).groupBy(*names).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def _refreshed(result: DataFrame, state_dir: str) -> DataFrame:
+    """Commits the result as the next version of the job's one result table and reads it back."""
+    spark, root = result.sparkSession, f"{state_dir}/result"
+    state = read_pointer(spark, root) or {"version": 0}
+    commit_version(result, root, state["version"] + 1)
+    return read_current(spark, root)
+
+
 def _start(df: DataFrame, state_dir: str, name: str, mode: str, sink, trigger: dict | None) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode(mode)
@@ -79,135 +91,110 @@ def _await(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def _grouped_with_distinct_orders(
-    joined: DataFrame, key: str, sums: list[Column], state_dir: str, trigger: dict | None
-) -> list[StreamingQuery]:
-    totals = joined.groupBy(key).agg(*sums)
-    orders = joined.select(key, "order_id").dropDuplicates([key, "order_id"]).groupBy(key).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    return [
-        _start(totals, state_dir, "totals", "complete", _snapshot_sink(f"{state_dir}/totals"), trigger),
-        _start(orders, state_dir, "orders", "complete", _snapshot_sink(f"{state_dir}/orders"), trigger),
-    ]
-
-
-def _joined_result(spark: SparkSession, state_dir: str, key: str, key_type: str, sums_ddl: str) -> DataFrame:
-    totals = read_current(spark, f"{state_dir}/totals", f"{key} {key_type}, {sums_ddl}")
-    orders = read_current(spark, f"{state_dir}/orders", f"{key} {key_type}, orders bigint")
-    return totals.join(orders.withColumnRenamed(key, "_k"), totals[key].eqNullSafe(F.col("_k")), "full").select(
-        F.coalesce(totals[key], F.col("_k")).alias(key), *[c for c in totals.columns if c != key], "orders"
-    )
+def _key_type(orders: DataFrame) -> str:
+    return orders.schema["order_id"].dataType.simpleString()
 
 
 def _delivered(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == F.lit(DELIVERED)).dropDuplicates()
 
 
-# Monthly revenue: item rows stream in, the order table is read as it stands.
+# The next three analyses stream in rows that belong to orders, and keep sums per order. The order
+# table meets those sums only when the result is refreshed, so rows may come before their order
+# exists or is delivered.
 
 
 def start_monthly_revenue(
-    spark: SparkSession, items_dir: str, orders: DataFrame, state_dir: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, items_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
 ) -> list[StreamingQuery]:
-    items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger)
-    delivered = _delivered(orders).select("order_id", month_start(PURCHASED).alias("month"))
-    joined = items.join(delivered, "order_id", "inner").withColumn("tv", total_value())
+    items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
     sums = [F.sum("tv").alias("value_sum"), F.count("tv").alias("value_count")]
-    return _grouped_with_distinct_orders(joined, "month", sums, state_dir, trigger)
-
-
-def monthly_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = _joined_result(spark, state_dir, "month", "date", "value_sum decimal(29,2), value_count bigint")
-    return rows.select(
-        month_label("month").alias("month"),
-        F.col("orders").cast("bigint").alias("total_orders"),
-        F.when(F.col("value_count") > 0, F.col("value_sum").cast("decimal(28,2)")).alias("monthly_revenue"),
-    ).orderBy(F.col("month").asc_nulls_first())
+    sink = _sums_sink(f"{state_dir}/sums", ["order_id"], sums)
+    return [_start(items.select("order_id", total_value().alias("tv")), state_dir, "sums", "append", sink, trigger)]
+
+
+def refresh_monthly_revenue(spark: SparkSession, orders: DataFrame, state_dir: str) -> DataFrame:
+    """Monthly revenue of all items so far, by the orders as they stand now."""
+    kinds = {"value_sum": "decimal(29,2)", "value_count": "bigint"}
+    sums = _stored_sums(spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}", kinds)
+    rows = _delivered(orders).select("order_id", month_label(month_start(PURCHASED)).alias("month")).join(sums, "order_id")
+    months = rows.groupBy("month").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.when(F.sum("value_count") > 0, F.sum("value_sum").cast("decimal(28,2)")).alias("monthly_revenue"),
+    )
+    return _refreshed(months, state_dir).orderBy(F.col("month").asc_nulls_first())
 
 
 def run_monthly_revenue(spark, items_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
-    _await(start_monthly_revenue(spark, items_dir, orders, state_dir, None, max_files_per_trigger))
-    return monthly_revenue_result(spark, state_dir)
-
-
-# Payment breakdown: payment rows stream in.
+    _await(start_monthly_revenue(spark, items_dir, state_dir, None, max_files_per_trigger, _key_type(orders)))
+    return refresh_monthly_revenue(spark, orders, state_dir)
 
 
 def start_payment_breakdown(
-    spark: SparkSession, payments_dir: str, orders: DataFrame, state_dir: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, payments_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
 ) -> list[StreamingQuery]:
-    pays = table_stream(spark, payments_dir, PAYMENTS, max_files_per_trigger=max_files_per_trigger)
-    joined = pays.join(_delivered(orders).select("order_id"), "order_id", "inner")
+    pays = table_stream(spark, payments_dir, PAYMENTS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
     sums = [
         F.sum("payment_value").alias("value_sum"),
         F.count("payment_value").alias("value_count"),
         F.sum("payment_installments").alias("installments"),
         F.count("payment_installments").alias("installment_rows"),
     ]
-    return _grouped_with_distinct_orders(joined, "payment_type", sums, state_dir, trigger)
+    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "payment_type"], sums)
+    return [_start(pays, state_dir, "sums", "append", sink, trigger)]
 
 
-def payment_breakdown_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = _joined_result(
-        spark,
-        state_dir,
-        "payment_type",
-        "string",
-        "value_sum decimal(28,2), value_count bigint, installments bigint, installment_rows bigint",
+def refresh_payment_breakdown(spark: SparkSession, orders: DataFrame, state_dir: str) -> DataFrame:
+    """The payment mix of all payments so far, by the orders as they stand now."""
+    kinds = {"value_sum": "decimal(28,2)", "value_count": "bigint", "installments": "bigint", "installment_rows": "bigint"}
+    sums = _stored_sums(spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}, payment_type string", kinds)
+    types = (
+        _delivered(orders).select("order_id").join(sums, "order_id").groupBy("payment_type")
+        .agg(F.count_distinct("order_id").alias("orders"), *[F.sum(c).alias(c) for c in kinds])
     )
-    return rows.select(
+    result = types.select(
         "payment_type",
-        F.col("orders").cast("bigint").alias("order_count"),
+        F.col("orders").alias("order_count"),
         F.when(F.col("value_count") > 0, F.col("value_sum").cast("decimal(28,2)")).alias("total_revenue"),
         rounded_double("installments", "installment_rows", 1).alias("avg_installments"),
-    ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
+    )
+    return _refreshed(result, state_dir).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
 
 
 def run_payment_breakdown(spark, payments_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
-    _await(start_payment_breakdown(spark, payments_dir, orders, state_dir, None, max_files_per_trigger))
-    return payment_breakdown_result(spark, state_dir)
-
-
-# Delivery time by review: review rows stream in; orders of any status with a delivery date.
+    _await(start_payment_breakdown(spark, payments_dir, state_dir, None, max_files_per_trigger, _key_type(orders)))
+    return refresh_payment_breakdown(spark, orders, state_dir)
 
 
 def start_delivery_time_by_review(
-    spark: SparkSession, reviews_dir: str, orders: DataFrame, state_dir: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, reviews_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
 ) -> list[StreamingQuery]:
-    reviews = table_stream(spark, reviews_dir, REVIEWS, max_files_per_trigger=max_files_per_trigger)
+    reviews = table_stream(spark, reviews_dir, REVIEWS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
+    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "review_score"], [F.count(F.lit(1)).alias("reviews")])
+    return [_start(reviews, state_dir, "sums", "append", sink, trigger)]
+
+
+def refresh_delivery_time_by_review(spark: SparkSession, orders: DataFrame, state_dir: str) -> DataFrame:
+    """Delivery time against the score of all reviews so far, by the orders as they stand now."""
+    sums = _stored_sums(
+        spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}, review_score int", {"reviews": "bigint"}
+    )
     dated = with_order_dates(orders.dropDuplicates().where(F.col(DELIVERED_AT).isNotNull())).select(
         "order_id", "delivery_seconds"
     )
-    totals = (
-        reviews.select("order_id", "review_score")
-        .join(dated, "order_id", "inner")
-        .groupBy("review_score")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("delivery_seconds").alias("seconds"),
-            F.count("delivery_seconds").alias("timed_rows"),
-        )
-    )
-    return [_start(totals, state_dir, "totals", "complete", _snapshot_sink(f"{state_dir}/totals"), trigger)]
-
-
-def delivery_time_by_review_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = read_current(
-        spark, f"{state_dir}/totals", "review_score int, rows bigint, seconds decimal(30,6), timed_rows bigint"
+    scores = dated.join(sums, "order_id").groupBy("review_score").agg(
+        F.sum("reviews").alias("order_count"),
+        F.sum(F.col("delivery_seconds") * F.col("reviews")).cast("decimal(30,6)").alias("seconds"),
+        F.coalesce(F.sum(F.when(F.col("delivery_seconds").isNotNull(), F.col("reviews"))), F.lit(0)).alias("timed_rows"),
     )
-    return rows.select(
-        "review_score",
-        F.col("rows").alias("order_count"),
-        rounded_double(
-            "seconds", F.col("timed_rows") * F.lit(SECONDS_PER_DAY), 1, numerator_scale=6
-        ).alias("avg_delivery_days"),
-    ).orderBy(F.col("review_score").asc_nulls_first())
+    days = rounded_double("seconds", F.col("timed_rows") * F.lit(SECONDS_PER_DAY), 1, numerator_scale=6)
+    result = scores.select("review_score", "order_count", days.alias("avg_delivery_days"))
+    return _refreshed(result, state_dir).orderBy(F.col("review_score").asc_nulls_first())
 
 
 def run_delivery_time_by_review(spark, reviews_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
-    _await(start_delivery_time_by_review(spark, reviews_dir, orders, state_dir, None, max_files_per_trigger))
-    return delivery_time_by_review_result(spark, state_dir)
+    _await(start_delivery_time_by_review(spark, reviews_dir, state_dir, None, max_files_per_trigger, _key_type(orders)))
+    return refresh_delivery_time_by_review(spark, orders, state_dir)
 
 
 # Cohort retention: order rows stream in, late and out of order.

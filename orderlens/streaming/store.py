@@ -21,6 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder, _ = _fs(spark, path)
+    return fs.exists(folder)
+
+
 def read_pointer(spark: SparkSession, root: str) -> dict | None:
     """The committed state of the table at ``root``, or ``None`` before the first commit."""
     fs, _, jvm = _fs(spark, root)

@@ -45,6 +45,26 @@ def test_payment_and_review_streams(spark, scratch):
     assert rows(got) == rows(delivery.delivery_time_by_review(ds))
 
 
+def test_rows_that_come_before_their_order_count_once_it_is_delivered(spark, scratch):
+    ds = fixture.build(spark)
+    late = F.col("order_id").isin("o1", "o2")
+    tables = {"items": ds.items, "pay": ds.payments, "rev": ds.reviews}
+    for name, df in tables.items():
+        _land(df, os.path.join(scratch, name))
+    # At first one order is missing and another has not arrived at its buyer.
+    early = ds.orders.where("order_id <> 'o1'").withColumn("order_status", F.when(late, "shipped").otherwise(F.col("order_status")))
+    early = early.withColumn("order_delivered_customer_date", F.when(~late, F.col("order_delivered_customer_date")))
+    jobs = [
+        (stream_jobs.run_monthly_revenue, "items", revenue.monthly_revenue),
+        (stream_jobs.run_payment_breakdown, "pay", payments.payment_breakdown),
+        (stream_jobs.run_delivery_time_by_review, "rev", delivery.delivery_time_by_review),
+    ]
+    for run, name, batch in jobs:
+        folder, state = os.path.join(scratch, name), os.path.join(scratch, f"state-{name}")
+        assert rows(run(spark, folder, early, state)) == rows(batch(ds.with_tables(orders=early)))
+        assert rows(run(spark, folder, ds.orders, state)) == rows(batch(ds))
+
+
 def test_cohorts_move_when_an_early_order_arrives_late(spark, scratch):
     ds = fixture.build(spark)
     orders_dir, state = os.path.join(scratch, "orders"), os.path.join(scratch, "state")
