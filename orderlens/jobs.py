@@ -11,27 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import orders as order_ops
 from orderlens.plans import (
     approximate,
+    baskets,
+    cleaning,
     customers,
     delivery,
     facts,
+    forecast,
     fulfilment,
     payments,
     profiling,
     report,
     reporting,
     revenue,
+    reviews,
     slicing,
     sql_report,
+    states,
 )
 from orderlens.session import fresh_folder
 from orderlens.sources.readers import table_row_counts
 from orderlens.sources.views import register_views as register_table_views
-from orderlens.sources.readers import load_dataset
+from orderlens.sources.readers import load_dataset, load_table
+from orderlens.sources.schemas import SELLERS
 
 # Reference time for recency scores: the first moment after the four purchase years the
 # example data covers.
 RFM_AS_OF = "2025-01-01 00:00:00"
 
+# The estimates learn from what was known before these times, so the rest of the data can judge them.
+REVIEW_RISK_CUTOFF = "2024-07-01 00:00:00"
+FORECAST_FROM = "2024-09"
+
 # The example dashboard selection: an inclusive month range and three buyer states.
 SLICE_START = "2022-01"
 SLICE_END = "2023-12"
@@ -348,3 +358,46 @@ def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def review_response_time(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.review_response_time(_ds(spark, root))
+
+
+def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.shipping_lanes(_ds(spark, root), load_table(spark, root, SELLERS))
+
+
+# Checks, estimates and associations
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_reconciliation(_ds(spark, root))
+
+
+def cohort_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cohort_lifetime_value(_ds(spark, root))
+
+
+def chart_labels(spark: SparkSession, root: str) -> DataFrame:
+    return report.chart_labels(_ds(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_ds(spark, root))
+
+
+def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.complaint_terms(_ds(spark, root))
+
+
+def poor_review_risk(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.poor_review_risk(_ds(spark, root), REVIEW_RISK_CUTOFF)
+
+
+def category_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.category_revenue_forecast(_ds(spark, root), FORECAST_FROM)
+
+
+def clean_order_tables(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean_order_tables(_ds(spark, root), fresh_folder(spark, "clean_order_tables"))
+
+
+def dashboard_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.dashboard_by_state(_ds(spark, root), fresh_folder(spark, "dashboard_by_state"))

@@ -20,6 +20,7 @@ from orderlens.operators.orders import (
     delivered_order_rows,
     delivered_order_values,
     delivered_orders,
+    item_totals,
 )
 from orderlens.operators.reshape import pivot_zero_fill
 from orderlens.sources.dataset import Dataset
@@ -249,3 +250,50 @@ def repeat_rate_of_rows(rows: DataFrame) -> DataFrame:
     return per_account.agg(
         percentage(F.count_if(known & (F.col("n") > 1)), F.count_if(known)).alias("repeat_rate_pct")
     )
+
+
+def cohort_lifetime_value(ds: Dataset) -> DataFrame:
+    """What a new buyer becomes worth: cumulative revenue per person of each first-purchase cohort.
+
+    One row per cohort and number of months since the first purchase, up to the latest purchase
+    month of all, without gaps. Delivered orders count towards a cohort's size with or without
+    items. Revenue is first summed per account and month, so the buyers lookup and the search for
+    the first month see at most one row per month of an account.
+    """
+    orders = delivered_orders(ds).where(F.col(ACCOUNT).isNotNull() & F.col(PURCHASED).isNotNull())
+    per_account = (
+        orders.select("order_id", ACCOUNT, month_start(PURCHASED).alias("month"))
+        .join(item_totals(ds.items).select("order_id", "value_sum"), "order_id", "left")
+        .groupBy(ACCOUNT, "month")
+        .agg(F.sum("value_sum").alias("value_sum"))
+    )
+    per_person = attribute_to_person(per_account, ds).groupBy(PERSON, "month").agg(F.sum("value_sum").alias("value_sum"))
+    cells = (
+        with_cohort(per_person, PERSON)
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("buyers"), money_sum("value_sum").alias("revenue"))
+    )
+    # From here on there is one row per pair of months.
+    cohorts = cells.groupBy("cohort").agg(
+        F.max(F.when(F.col("month") == F.col("cohort"), F.col("buyers"))).alias("persons"), F.max("month").alias("last")
+    )
+    span = month_offset("cohort", F.max("last").over(Window.partitionBy()))
+    grid = cohorts.withColumn("span", span).select(
+        "cohort", "persons", F.explode(F.sequence(F.lit(0), "span")).alias("months_since")
+    )
+    sums = cells.select("cohort", month_offset("cohort", "month").alias("months_since"), "revenue")
+    so_far = Window.partitionBy("cohort").orderBy("months_since")
+    return (
+        grid.join(sums, ["cohort", "months_since"], "left")
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(28,2)")))
+        .withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast("decimal(28,2)"))
+        .select(
+            month_label("cohort").alias("cohort_month"),
+            "months_since",
+            "persons",
+            "revenue",
+            "cumulative_revenue",
+            rounded_money("cumulative_revenue", "persons").alias("value_per_person"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )

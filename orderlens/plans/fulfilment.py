@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import elapsed_seconds, month_label, month_start
+from orderlens.functions.dates import elapsed_seconds, fractional_days, month_label, month_start
 from orderlens.functions.numbers import money_sum, percentage, rounded_double, rounded_ratio, total_value
 from orderlens.operators.orders import (
     DELIVERED_AT,
@@ -203,3 +203,46 @@ def category_review_scores(ds: Dataset) -> DataFrame:
         )
         .orderBy(F.col("orders").desc(), F.col("category").asc_nulls_first())
     )
+
+
+def shipping_lanes(ds: Dataset, sellers: DataFrame) -> DataFrame:
+    """Volume, freight, delivery time and lateness for each pair of seller state and buyer state.
+
+    States are taken as stored; an unknown seller or buyer gives a NULL state, a group of its own.
+    ``freight_pct`` covers the items that have both a price and a freight charge. Delivery time and
+    lateness count an order row once per pair, however many of its items take that route. Items are
+    summed per order and seller state before they meet the orders; nothing is rounded.
+    """
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    per_seller = ds.items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(F.when(both, F.col("price"))).alias("price"),
+        F.sum(F.when(both, F.col("freight_value"))).alias("freight"),
+    )
+    per_origin = (
+        per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .groupBy("order_id", "seller_state")
+        .agg(*[F.sum(c).alias(c) for c in ("items", "price", "freight")])
+    )
+    late = F.to_date(DELIVERED_AT) > F.to_date(ESTIMATED_AT)
+    orders = delivered_orders(ds).select(
+        "order_id",
+        "customer_id",
+        fractional_days(PURCHASED, DELIVERED_AT).alias("days"),
+        F.when(F.col(DELIVERED_AT).isNotNull(), F.coalesce(late, F.lit(False)).cast("int")).alias("late"),
+    )
+    rows = per_origin.join(orders, "order_id").join(
+        ds.customers.select("customer_id", F.col("customer_state").alias("buyer_state")), "customer_id", "left"
+    )
+    price = F.sum("price")
+    return (
+        rows.groupBy("seller_state", "buyer_state")
+        .agg(
+            F.sum("items").alias("items"),
+            F.count_distinct("order_id").alias("orders"),
+            F.when(price != 0, 100 * F.sum("freight").cast("double") / price.cast("double")).alias("freight_pct"),
+            F.avg("days").alias("avg_delivery_days"),
+            (100 * F.avg("late")).alias("late_pct"),
+        )
+        .orderBy(F.col("seller_state").asc_nulls_first(), F.col("buyer_state").asc_nulls_first())
+    )

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import weekday_index
-from orderlens.functions.labels import format_metric
+from orderlens.functions.labels import format_metric, money_in_units
 from orderlens.functions.numbers import money_sum, rounded_money
 from orderlens.operators.orders import PURCHASED, delivered_orders, item_totals, sharing_distinct_orders
 from orderlens.operators.reshape import complete_weekdays, one_row
 from orderlens.plans.customers import repeat_purchase_rate, repeat_rate_of_rows
 from orderlens.plans.delivery import average_delivery_days, review_weighted_delivery_days
 from orderlens.plans.payments import top_payment_method
-from orderlens.plans.revenue import peak_month, top_category
+from orderlens.plans.revenue import monthly_revenue, peak_month, top_categories, top_category, top_cities
 from orderlens.sources.dataset import Dataset
 
 def _zero():
@@ -133,3 +133,29 @@ def metric_labels(ds: Dataset) -> DataFrame:
             "'avg_order_value', avg_order_value, 'repeat_rate_pct', repeat_rate_pct) as (metric, label)"
         )
     )
+
+
+def chart_labels(ds: Dataset) -> DataFrame:
+    """The points and bars of the three revenue charts, each with its value and a short label.
+
+    Months carry thousands (``R$12K``) and stand in calendar order; the top categories and cities
+    carry millions (``R$1.2M``) and stand in rank order. ``position`` counts from 1 in each chart.
+    """
+    ds = sharing_distinct_orders(ds)
+    months = monthly_revenue(ds).where(F.col("month").isNotNull())
+    charts = [
+        ("monthly_revenue", months, "month", "monthly_revenue", [F.col("month")], (1000, 0, "K")),
+        ("top_categories", top_categories(ds), "category", "revenue", [F.col("revenue").desc(), F.col("category")], (1000000, 1, "M")),
+        ("top_cities", top_cities(ds), "city", "revenue", [F.col("revenue").desc(), F.col("city")], (1000000, 1, "M")),
+    ]
+    parts = [
+        # The windows number a chart's few rows.
+        df.select(
+            F.lit(chart).alias("chart"),
+            F.row_number().over(Window.partitionBy(F.lit(chart)).orderBy(*order)).alias("position"),
+            F.col(item).alias("item"),
+            F.coalesce(F.col(value), _zero()).alias("value"),
+        ).withColumn("label", money_in_units("value", unit, digits, "R$", suffix))
+        for chart, df, item, value, order, (unit, digits, suffix) in charts
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).orderBy("chart", "position")

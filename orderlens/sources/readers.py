@@ -93,6 +93,14 @@ def conform(df: DataFrame, spec: TableSpec, from_text: bool = False, null_values
     return df.select(*out)
 
 
+def load_table(spark: SparkSession, root: str, spec: TableSpec, **options) -> DataFrame:
+    """One table found under ``root`` by its name, such as the sellers, which no Dataset holds."""
+    found = find_table_path(spark, root, spec.name)
+    if found is None:
+        raise MissingTableError(f"table {spec.name} not found under {root}")
+    return read_table(spark, found[0], spec, found[1], **options)
+
+
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """An empty table with ``spec``'s schema."""
     return spark.createDataFrame([], ddl(spec))

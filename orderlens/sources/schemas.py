@@ -97,6 +97,16 @@ PRODUCTS = TableSpec(
     ),
     key="product_id",
 )
+SELLERS = TableSpec(
+    "sellers",
+    (
+        ("seller_id", KEY),
+        ("seller_zip_code_prefix", "string"),
+        ("seller_city", "string"),
+        ("seller_state", "string"),
+    ),
+    key="seller_id",
+)
 CATEGORY_NAMES = TableSpec(
     "category_names",
     (
@@ -107,6 +117,7 @@ CATEGORY_NAMES = TableSpec(
     required=False,
 )
 
+# The tables of a Dataset. Sellers stay outside it: only the shipping routes need them.
 TABLES: tuple[TableSpec, ...] = (ORDERS, ITEMS, PAYMENTS, REVIEWS, BUYERS, PRODUCTS, CATEGORY_NAMES)
 BY_NAME = {t.name: t for t in TABLES}
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 EXPECTED_DIR = Path(__file__).resolve().parents[1] / "orderlens" / "plans" / "expected"
-TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews", "buyers", "products", "category_names")
+TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews", "buyers", "products", "category_names", "sellers")
 
 
 def expected_sql(name: str) -> str:
