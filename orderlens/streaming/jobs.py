@@ -10,14 +10,9 @@ is lost or counted twice across stops.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.functions.dates import SECONDS_PER_DAY, month_label, month_start
 from orderlens.functions.numbers import percentage, rounded_double, rounded_money, total_value
@@ -25,6 +20,15 @@ from orderlens.operators.orders import DELIVERED, DELIVERED_AT, PURCHASED, with_
 from orderlens.operators.reshape import one_row
 from orderlens.sources.readers import conform
 from orderlens.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec, ddl
+from orderlens.streaming.changes import (
+    account_changes,
+    cohort_changes,
+    delivered_versions,
+    keep_batch,
+    kept_rows,
+    order_changes,
+    sums_per_order,
+)
 from orderlens.streaming.store import commit_version, fold_totals, folder_exists, read_current, read_pointer
 
 
@@ -197,91 +201,38 @@ def run_delivery_time_by_review(spark, reviews_dir, orders, state_dir, max_files
     return refresh_delivery_time_by_review(spark, orders, state_dir)
 
 
-# Cohort retention: order rows stream in, late and out of order.
-
-
-def _month_index(ts: str) -> Column:
-    """Calendar month as one integer, year * 12 + month - 1."""
-    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
-
-
-def _month_of_index(index: str) -> Column:
-    return F.make_date(F.floor(F.col(index) / 12).cast("int"), (F.col(index) % 12 + 1).cast("int"), F.lit(1))
-
-
-def _cohort_state_step(key, batches, state):
-    """Per customer: fold new purchase months into the state, emit the change of (cohort, month) counts.
-
-    The state is the customer's set of purchase months, at most one per calendar month. When
-    the set grows, the customer's old cells (old cohort, each old month) lose one and the new
-    cells (first month, each month) gain one; cells that both lose and gain cancel out.
-    """
-    old = {int(m) for m in state.get[0].split(",")} if state.exists and state.get[0] else set()
-    new = set(old)
-    for pdf in batches:
-        new.update(int(m) for m in pdf["month_index"])
-    if new == old:
-        return
-    state.update((",".join(str(m) for m in sorted(new)),))
-    change: dict[tuple[int, int], int] = {}
-    if old:
-        for m in old:
-            change[(min(old), m)] = change.get((min(old), m), 0) - 1
-    for m in new:
-        change[(min(new), m)] = change.get((min(new), m), 0) + 1
-    cells = [(c, m, n) for (c, m), n in change.items() if n]
-    if cells:
-        yield pd.DataFrame(cells, columns=["cohort_index", "month_index", "customers"])
+# The last two analyses add each batch's changes to running totals (``streaming.changes``).
 
 
 def start_cohort_retention(
-    spark: SparkSession, orders_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession, orders_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
 ) -> list[StreamingQuery]:
-    """Keeps distinct buyers per (cohort, month) with per-customer streaming state.
-
-    Repeated (customer, month) pairs are dropped by the state store; each customer's state
-    holds its months, so a late early order moves the customer to an earlier cohort by
-    emitting the change of both cohorts' cells. The changes fold into a table with one row
-    per (cohort, month), from which retention is read.
-    """
-    orders = table_stream(spark, orders_dir, ORDERS, max_files_per_trigger=max_files_per_trigger)
-    pairs = (
-        orders.where(
-            (F.col("order_status") == F.lit(DELIVERED))
-            & F.col("customer_id").isNotNull()
-            & F.col(PURCHASED).isNotNull()
-        )
-        .select("customer_id", _month_index(PURCHASED).alias("month_index"))
-        .dropDuplicates(["customer_id", "month_index"])
-    )
-    changes = pairs.groupBy("customer_id").applyInPandasWithState(
-        _cohort_state_step,
-        "cohort_index int, month_index int, customers long",
-        "months string",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    """Keeps distinct buyers per (cohort, month), however late and out of order their orders come."""
+    orders = table_stream(spark, orders_dir, ORDERS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
+    known = F.col("customer_id").isNotNull() & F.col(PURCHASED).isNotNull()
+    months = orders.where((F.col("order_status") == F.lit(DELIVERED)) & known).select(
+        "customer_id", month_start(PURCHASED).alias("month")
     )
-    root = f"{state_dir}/cells"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_totals(batch, root, batch_id, ["customers"], keys=["cohort_index", "month_index"])
+        new = keep_batch(batch.distinct(), f"{state_dir}/months", batch_id)
+        touched = kept_rows(batch.sparkSession, f"{state_dir}/months", batch_id, new.select("customer_id"))
+        fold_totals(cohort_changes(touched, batch_id), f"{state_dir}/cells", batch_id, ["customers"], keys=["cohort", "month"])
 
-    return [_start(changes, state_dir, "cohort_cells", "append", fold, trigger)]
+    return [_start(months, state_dir, "cohort_cells", "append", fold, trigger)]
 
 
 def cohort_retention_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    cells = read_current(spark, f"{state_dir}/cells", "cohort_index int, month_index int, customers long")
-    size = F.max(F.when(F.col("month_index") == F.col("cohort_index"), F.col("customers"))).over(
-        Window.partitionBy("cohort_index")
-    )
+    cells = read_current(spark, f"{state_dir}/cells", "cohort date, month date, customers long")
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
     return (
         cells.withColumn("cohort_customers", size)
         .select(
-            month_label(_month_of_index("cohort_index")).alias("cohort_month"),
-            month_label(_month_of_index("month_index")).alias("order_month"),
-            F.col("customers").cast("bigint").alias("customers"),
-            F.col("cohort_customers").cast("bigint").alias("cohort_customers"),
-            rounded_double(F.col("customers") * F.lit(100), "cohort_customers", 1).alias("retention_rate"),
+            month_label("cohort").alias("cohort_month"),
+            month_label("month").alias("order_month"),
+            "customers",
+            "cohort_customers",
+            percentage("customers", "cohort_customers").alias("retention_rate"),
         )
         .orderBy("cohort_month", "order_month")
     )
@@ -292,94 +243,58 @@ def run_cohort_retention(spark, orders_dir, state_dir, max_files_per_trigger=Non
     return cohort_retention_result(spark, state_dir)
 
 
-# Headline numbers: order and item rows both stream in, in any order.
-
-_TAG = "_table"
-
-ORDER_TOTALS = ["revenue", "orders", "orders_with_items"]
-ACCOUNT_TOTALS = ["accounts", "repeaters"]
-
-
-def _order_state_step(key, batches, state):
-    """Per order: fold new distinct delivered rows and item rows into the state, emit the change.
-
-    State: distinct delivered rows (k), item value sum and count, item rows. The order's
-    revenue is k times its item value sum; it counts as an order once k > 0, and as an order
-    with items once it also has item rows.
-    """
-    k, value, rows = (state.get[0], Decimal(state.get[1]), state.get[2]) if state.exists else (0, Decimal(0), 0)
-    new_k, new_value, new_rows = k, value, rows
-    for pdf in batches:
-        is_order = pdf[_TAG] == "orders"
-        new_k += int(is_order.sum())
-        items = pdf[~is_order]
-        new_rows += len(items)
-        new_value += sum((v for v in items["tv"] if v is not None and v == v), Decimal(0))
-    state.update((new_k, str(new_value), new_rows))
-    if key[0] is None:
-        return
-    revenue = new_value * new_k - value * k
-    orders = int(k == 0 and new_k > 0)
-    with_items = int(new_k > 0 and new_rows > 0) - int(k > 0 and rows > 0)
-    if revenue or orders or with_items:
-        yield pd.DataFrame({"revenue": [revenue], "orders": [orders], "orders_with_items": [with_items]})
-
-
-def _account_state_step(key, batches, state):
-    """Per account: count distinct delivered rows; emit when it becomes known or a repeater."""
-    n = state.get[0] if state.exists else 0
-    new_n = n + sum(len(pdf) for pdf in batches)
-    state.update((new_n,))
-    if key[0] is not None and (n == 0 or n < 2 <= new_n):
-        yield pd.DataFrame({"accounts": [int(n == 0)], "repeaters": [int(n < 2 <= new_n)]})
+KPI_TOTALS = {
+    "revenue": "decimal(38,2)",
+    "orders": "long",
+    "orders_with_items": "long",
+    "accounts": "long",
+    "repeaters": "long",
+}
 
 
 def start_kpis(
-    spark: SparkSession, orders_dir: str, items_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None
+    spark: SparkSession,
+    orders_dir: str,
+    items_dir: str,
+    state_dir: str,
+    trigger=None,
+    max_files_per_trigger=None,
+    key_type: str = "string",
 ) -> list[StreamingQuery]:
-    """Keeps the headline numbers current with per-order and per-account streaming state.
+    """Keeps the headline numbers current while order and item rows stream in, in any order.
 
-    Repeated order rows are dropped by the state store. One query folds order and item rows
-    by ``order_id`` (an item may come before its order), the other counts distinct delivered
-    rows by account; each emits only changes, which are added to small running totals.
+    Both tables go through one query, so that each batch commits all numbers together.
     """
-    orders = table_stream(spark, orders_dir, ORDERS, max_files_per_trigger=max_files_per_trigger)
-    items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger)
-    delivered = orders.where(F.col("order_status") == F.lit(DELIVERED)).dropDuplicates()
-    both = delivered.select("order_id", F.lit("orders").alias(_TAG), F.lit(None).cast("decimal(19,2)").alias("tv"))
-    both = both.unionByName(items.select("order_id", F.lit("items").alias(_TAG), total_value().alias("tv")))
-    per_order = both.groupBy("order_id").applyInPandasWithState(
-        _order_state_step,
-        "revenue decimal(38,2), orders long, orders_with_items long",
-        "k long, value string, item_rows long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    per_account = delivered.groupBy("customer_id").applyInPandasWithState(
-        _account_state_step,
-        "accounts long, repeaters long",
-        "n long",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    orders = table_stream(spark, orders_dir, ORDERS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
+    items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
+    both = orders.select(F.struct(*orders.columns).alias("order")).unionByName(
+        items.select(F.struct(*items.columns).alias("item")), allowMissingColumns=True
     )
 
-    def fold(root: str, columns: list[str]):
-        return lambda batch, batch_id: fold_totals(batch, root, batch_id, columns)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new_orders = delivered_versions(batch.where("order IS NOT NULL").select("order.*"), "customer_id")
+        new_orders = keep_batch(new_orders, f"{state_dir}/orders", batch_id)
+        new_items = sums_per_order(batch.where("item IS NOT NULL").select("item.*"))
+        new_items = keep_batch(new_items, f"{state_dir}/items", batch_id)
+        order_ids = new_orders.select("order_id").unionByName(new_items.select("order_id"))
+        of_orders = order_changes(
+            kept_rows(spark, f"{state_dir}/orders", batch_id, order_ids),
+            kept_rows(spark, f"{state_dir}/items", batch_id, order_ids),
+            batch_id,
+        )
+        accounts = new_orders.where("customer_id IS NOT NULL").select("customer_id")
+        of_accounts = account_changes(kept_rows(spark, f"{state_dir}/orders", batch_id, accounts), batch_id)
+        changes = of_orders.unionByName(of_accounts, allowMissingColumns=True)
+        fold_totals(changes, f"{state_dir}/totals", batch_id, list(KPI_TOTALS))
 
-    return [
-        _start(per_order, state_dir, "order_totals", "append", fold(f"{state_dir}/order_totals", ORDER_TOTALS), trigger),
-        _start(
-            per_account, state_dir, "account_totals", "append", fold(f"{state_dir}/account_totals", ACCOUNT_TOTALS), trigger
-        ),
-    ]
+    return [_start(both, state_dir, "kpis", "append", fold, trigger)]
 
 
 def kpis_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """The four numbers from the running totals; before any batch, no orders."""
-    money = read_current(spark, f"{state_dir}/order_totals", "revenue decimal(38,2), orders long, orders_with_items long")
-    accounts = read_current(spark, f"{state_dir}/account_totals", "accounts long, repeaters long")
-    both = one_row([money, accounts], ORDER_TOTALS + ACCOUNT_TOTALS)
-    return both.select(
+    totals = read_current(spark, f"{state_dir}/totals", ", ".join(f"{c} {kind}" for c, kind in KPI_TOTALS.items()))
+    return one_row([totals], list(KPI_TOTALS)).select(
         F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
         rounded_money(F.col("revenue"), F.col("orders_with_items")).alias("avg_order_value"),

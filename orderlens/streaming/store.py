@@ -82,14 +82,15 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 
 def fold_totals(
-    deltas: DataFrame, root: str, batch_id: int, columns: list[str], keys: list[str] | None = None
+    deltas: DataFrame, root: str, batch_id: int, columns: list[str], keys: list[str] | None = None,
+    extra: dict | None = None,
 ) -> None:
     """Adds the sums of ``deltas`` to the running totals at ``root``, committed as version ``batch_id``.
 
     Without ``keys`` the totals are one row; with ``keys`` there is one row per key, and rows
     whose totals all fall to 0 are dropped. The new totals start from the latest committed
     version before ``batch_id``, so a batch run again after a stop yields the same version
-    instead of adding twice.
+    instead of adding twice. ``extra`` is kept beside the pointer.
     """
     keys = keys or []
     spark = deltas.sparkSession
@@ -103,4 +104,6 @@ def fold_totals(
         totals = totals.where(" OR ".join(f"`{c}` <> 0" for c in columns))
     else:
         totals = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]).coalesce(1)
-    commit_version(totals, root, batch_id, {"versions": sorted(set(earlier + [batch_id]))})
+    # Only the last batch can run again, and it needs the version before it.
+    versions = sorted(set(earlier + [batch_id]))[-2:]
+    commit_version(totals, root, batch_id, {"versions": versions, **(extra or {})})

@@ -1,12 +1,10 @@
 """Monthly revenue kept as a stored table and updated by batches of new rows.
 
-Each batch of order and item rows carries an id. Applying a batch lands its rows, finds
-the months it can change (the months of every order it touches, before and after), and
-recomputes just those months from the landed rows. The new table is the old one with the
-changed months replaced and the emptied months removed; it is written as a new version,
-and the pointer to it, together with the list of applied batch ids, is replaced last.
-Applying a batch id again changes nothing, and a run stopped midway leaves the previous
-version in place.
+Each batch of order and item rows carries an id. Applying a batch keeps its delivered orders and
+its items' sums per order, works out what the orders it touches change in their months, and adds
+those changes to the stored months. The new table is written as a new version, and the pointer to
+it, together with the list of applied batch ids, is replaced last. Applying a batch id again
+changes nothing, and a run stopped midway leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -15,27 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label, month_start
-from orderlens.operators.orders import DELIVERED, PURCHASED, item_totals
-from orderlens.functions.numbers import money_sum
-from orderlens.sources.schemas import ITEMS, ORDERS
-from orderlens.streaming.store import commit_version, read_current, read_pointer
+from orderlens.operators.orders import PURCHASED
+from orderlens.sources.schemas import ORDERS
+from orderlens.streaming.changes import delivered_versions, keep_batch, kept_rows, order_changes, sums_per_order
+from orderlens.streaming.store import fold_totals, read_current, read_pointer
 
-RESULT_DDL = "month string, total_orders bigint, monthly_revenue decimal(28,2)"
+TOTALS = {"revenue": "decimal(38,2)", "priced_items": "bigint", "orders_with_items": "bigint"}
 
 
-def _landed(spark: SparkSession, root: str, table: str, spec, last: int) -> DataFrame:
-    """The rows of the batches up to number ``last``, with keys of the type they came in."""
-    df = spark.read.parquet(f"{root}/landed/{table}")
-    return df.where(F.col("batch") <= last).select(*spec.column_names)
-
-
-def _monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Monthly revenue rows with the month kept as a first-of-month date."""
-    delivered = orders.dropDuplicates().select("order_id", month_start(PURCHASED).alias("m"))
-    rows = delivered.join(item_totals(items), "order_id", "inner")
-    return rows.groupBy("m").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.when(F.sum("value_count") > 0, money_sum("value_sum")).alias("monthly_revenue"),
+def stored_monthly_revenue(spark: SparkSession, store: str) -> DataFrame:
+    """The table at ``store`` as it stands: ``month``, ``total_orders``, ``monthly_revenue``."""
+    schema = ", ".join(["month date", *(f"{c} {kind}" for c, kind in TOTALS.items())])
+    return read_current(spark, store, schema).select(
+        month_label("month").alias("month"),
+        F.col("orders_with_items").alias("total_orders"),
+        F.when(F.col("priced_items") > 0, F.col("revenue")).cast("decimal(28,2)").alias("monthly_revenue"),
     )
 
 
@@ -44,46 +36,19 @@ def upsert_monthly_revenue(
 ) -> DataFrame:
     """Folds one batch of ``shop_orders`` and ``order_items`` rows into the table at ``store``.
 
-    Returns the stored table after the batch (``month``, ``total_orders``, ``monthly_revenue``).
+    Returns the stored table after the batch. Months left without orders that have items go.
     """
-    batch_id = str(batch_id)
     state = read_pointer(spark, store) or {"version": 0, "applied": []}
-    applied = list(state.get("applied", []))
-    if batch_id in applied:
-        return read_current(spark, store, RESULT_DDL)
-
-    new_orders = orders.where(F.col("order_status") == F.lit(DELIVERED)).select(*ORDERS.column_names)
-    new_items = items.select(*ITEMS.column_names)
+    if str(batch_id) in state["applied"]:
+        return stored_monthly_revenue(spark, store)
     # Folders carry the batch's number: an id may hold characters that folder names can't.
-    version = int(state.get("version", 0)) + 1
-    new_orders.write.mode("overwrite").parquet(f"{store}/landed/orders/batch={version}")
-    new_items.write.mode("overwrite").parquet(f"{store}/landed/items/batch={version}")
-
-    now = applied + [batch_id]
-    all_orders = _landed(spark, store, "orders", ORDERS, version)
-    all_items = _landed(spark, store, "items", ITEMS, version)
-
-    touched = (
-        spark.read.parquet(f"{store}/landed/orders/batch={version}").select("order_id")
-        .unionByName(spark.read.parquet(f"{store}/landed/items/batch={version}").select("order_id"))
-        .distinct()
+    number = state["version"] + 1
+    versions = delivered_versions(orders.select(*ORDERS.column_names), month_start(PURCHASED).alias("month"))
+    new_orders = keep_batch(versions, f"{store}/orders", number)
+    new_items = keep_batch(sums_per_order(items), f"{store}/items", number)
+    touched = new_orders.select("order_id").unionByName(new_items.select("order_id"))
+    changes = order_changes(
+        kept_rows(spark, f"{store}/orders", number, touched), kept_rows(spark, f"{store}/items", number, touched), number, ("month",)
     )
-    # Months the batch can change: those of every delivered row of a touched order.
-    months = (
-        all_orders.join(touched, "order_id", "left_semi")
-        .select(month_start(PURCHASED).alias("changed"))
-        .distinct()
-    )
-    in_months = all_orders.withColumn("m", month_start(PURCHASED)).join(
-        months, F.col("m").eqNullSafe(F.col("changed")), "left_semi"
-    )
-    recomputed = _monthly(in_months.drop("m"), all_items.join(in_months.select("order_id"), "order_id", "left_semi"))
-    recomputed = recomputed.select(month_label("m").alias("month"), "total_orders", "monthly_revenue")
-
-    previous = read_current(spark, store, RESULT_DDL)
-    changed = months.select(month_label("changed").alias("changed_month"))
-    kept = previous.join(changed, F.col("month").eqNullSafe(F.col("changed_month")), "left_anti")
-    table = kept.unionByName(recomputed)
-
-    commit_version(table, store, version, {"applied": now})
-    return read_current(spark, store, RESULT_DDL)
+    fold_totals(changes, store, number, list(TOTALS), keys=["month"], extra={"applied": [*state["applied"], str(batch_id)]})
+    return stored_monthly_revenue(spark, store)

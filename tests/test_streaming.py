@@ -10,8 +10,7 @@ import fixture
 from orderlens.plans import delivery, payments, report, revenue
 from orderlens.plans.customers import cohort_retention
 from orderlens.streaming import jobs as stream_jobs
-from orderlens.streaming.store import read_current
-from orderlens.streaming.upsert import upsert_monthly_revenue
+from orderlens.streaming.upsert import stored_monthly_revenue, upsert_monthly_revenue
 
 
 def rows(df):
@@ -115,8 +114,17 @@ def test_upsert_leaves_old_version_when_a_run_fails(spark, scratch):
     store = os.path.join(scratch, "store")
     first = rows(upsert_monthly_revenue(spark, store, "a", ds.orders, ds.items))
     # A division by zero stops the second run while it writes.
-    broken = ds.items.withColumn("order_item_id", (F.col("price") / F.lit(0)).cast("int"))
+    broken = ds.items.withColumn("price", (F.col("price") / F.lit(0)).cast("decimal(18,2)"))
     with pytest.raises(Exception):
         upsert_monthly_revenue(spark, store, "b", ds.orders, broken)
 
-    assert rows(read_current(spark, store)) == first
+    assert rows(stored_monthly_revenue(spark, store)) == first
+
+
+def test_upsert_takes_any_batch_id_and_integer_keys(spark, scratch):
+    ds = fixture.build(spark)
+    number = F.substring("order_id", 2, 9).cast("bigint")
+    orders, items = (df.withColumn("order_id", number) for df in (ds.orders, ds.items))
+    store = os.path.join(scratch, "store")
+    upsert_monthly_revenue(spark, store, "50%25/a b", orders, items.limit(0))
+    assert rows(upsert_monthly_revenue(spark, store, "", orders, items)) == rows(revenue.monthly_revenue(ds))
