@@ -23,47 +23,34 @@ PROFILE_COLUMNS = (
 )
 
 
-def key_profile(df: DataFrame, table_name: str, key: str, orphans: DataFrame | None = None) -> DataFrame:
+def key_profile(
+    df: DataFrame, table_name: str, key: str, parent: DataFrame | None = None, parent_key: str = "order_id"
+) -> DataFrame:
     """One row of key figures for one table.
 
-    Keys are counted per key value first (map-side combined), so a key held by a third of the
-    rows costs no more than any other. ``orphans``, when given, are the rows to count as
-    orphans.
+    Identical rows are counted first and then rolled up per key, both combined before the
+    shuffle, so a key held by a third of the rows costs no more than any other. With ``parent``,
+    rows whose non-NULL ``parent_key`` is not in that table count as orphans; only the distinct
+    keys meet the parent.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    n = F.count(F.lit(1)).alias("n")
+    per_key = df.groupBy(*df.columns).agg(n).groupBy(key).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_rows"))
     has_key = F.col(key).isNotNull()
-    keys = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(~has_key, F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+    zero = F.lit(0)
+    figures = per_key.agg(
+        F.coalesce(F.sum("n"), zero).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("distinct_rows"), zero).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(~has_key, F.col("n"))), zero).cast("bigint").alias("null_keys"),
         F.count_if(has_key).cast("bigint").alias("distinct_keys"),
         F.count_if(has_key & (F.col("n") >= 2)).cast("bigint").alias("repeated_keys"),
     )
-    distinct_rows = df.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    parts = [keys, distinct_rows]
-    names = ["rows", "distinct_rows", "null_keys", "distinct_keys", "repeated_keys"]
-    if orphans is not None:
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows")))
-        names.append("orphan_rows")
-    figures = one_row(parts, names)
-    if orphans is None:
-        figures = figures.withColumn("orphan_rows", F.lit(None))
-    return figures.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(key).alias("key_column"),
-        "rows",
-        "distinct_rows",
-        "null_keys",
-        "distinct_keys",
-        "repeated_keys",
-        F.col("orphan_rows").cast("bigint").alias("orphan_rows"),
-    )
-
-
-def _missing(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``key`` matches no ``parent`` row (an anti-join)."""
-    return child.where(F.col(key).isNotNull()).join(
-        parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull()), key, "left_anti"
-    )
+    if parent is None:
+        figures = figures.withColumn("orphan_rows", F.lit(None).cast("bigint"))
+    else:
+        children = df.where(F.col(parent_key).isNotNull()).groupBy(parent_key).agg(n)
+        orphans = children.join(parent.select(parent_key), parent_key, "left_anti")
+        figures = one_row([figures, orphans.agg(F.coalesce(F.sum("n"), zero).cast("bigint").alias("orphan_rows"))], PROFILE_COLUMNS[2:])
+    return figures.select(F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), *PROFILE_COLUMNS[2:])
 
 
 def table_key_profile(ds: Dataset) -> DataFrame:
@@ -74,10 +61,10 @@ def table_key_profile(ds: Dataset) -> DataFrame:
     """
     o = ds.orders
     parts = [
-        key_profile(o, "shop_orders", "order_id", _missing(o, "customer_id", ds.customers, "customer_id")),
-        key_profile(ds.items, "order_items", "order_id", _missing(ds.items, "order_id", o, "order_id")),
-        key_profile(ds.payments, "order_payments", "order_id", _missing(ds.payments, "order_id", o, "order_id")),
-        key_profile(ds.reviews, "order_reviews", "review_id", _missing(ds.reviews, "order_id", o, "order_id")),
+        key_profile(o, "shop_orders", "order_id", ds.customers, "customer_id"),
+        key_profile(ds.items, "order_items", "order_id", o),
+        key_profile(ds.payments, "order_payments", "order_id", o),
+        key_profile(ds.reviews, "order_reviews", "review_id", o),
         key_profile(ds.customers, "buyers", "customer_id"),
         key_profile(ds.products, "products", "product_id"),
         key_profile(ds.categories, "category_names", "product_category_name"),

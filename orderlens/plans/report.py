@@ -10,7 +10,7 @@ from orderlens.functions.labels import format_metric, money_in_units
 from orderlens.functions.numbers import money_sum, rounded_money
 from orderlens.operators.orders import PURCHASED, delivered_orders, item_totals, sharing_distinct_orders
 from orderlens.operators.reshape import complete_weekdays, one_row
-from orderlens.plans.customers import repeat_purchase_rate, repeat_rate_of_rows
+from orderlens.plans.customers import ACCOUNT, repeat_purchase_rate, repeat_rate_of_rows
 from orderlens.plans.delivery import average_delivery_days, review_weighted_delivery_days
 from orderlens.plans.payments import top_payment_method
 from orderlens.plans.revenue import monthly_revenue, peak_month, top_categories, top_category, top_cities
@@ -72,10 +72,11 @@ def dataset_overview(ds: Dataset) -> DataFrame:
 KPI_COLUMNS = ("total_revenue", "total_orders", "avg_order_value", "repeat_rate_pct")
 
 
-def kpis(ds: Dataset) -> DataFrame:
+def kpis(ds: Dataset, customer_key: str = ACCOUNT) -> DataFrame:
     """Revenue, delivered orders (with or without items), mean order value and repeat rate.
 
-    The mean is over orders with items, so it is not revenue divided by orders.
+    The mean is over orders with items, so it is not revenue divided by orders. The repeat rate is
+    per buyer account, or per person with ``customer_key="customer_unique_id"``.
     """
     rows = _delivered_with_items(ds)
     money = _order_values(rows).agg(
@@ -83,8 +84,9 @@ def kpis(ds: Dataset) -> DataFrame:
         F.count_if(F.col("order_id").isNotNull()).alias("total_orders"),
         _order_value_mean().alias("avg_order_value"),
     )
-    # Both parts read the same joined rows, so their scans and shuffles are planned once.
-    return one_row([money, repeat_rate_of_rows(rows)], KPI_COLUMNS)
+    # By account, both parts read the same joined rows, so their scans and shuffles are planned once.
+    repeats = repeat_rate_of_rows(rows) if customer_key == ACCOUNT else repeat_purchase_rate(ds, customer_key)
+    return one_row([money, repeats], KPI_COLUMNS)
 
 
 INSIGHT_COLUMNS = (
@@ -99,11 +101,11 @@ INSIGHT_COLUMNS = (
 )
 
 
-def key_insights(ds: Dataset, review_weighted: bool = False) -> DataFrame:
+def key_insights(ds: Dataset, review_weighted: bool = False, customer_key: str = ACCOUNT) -> DataFrame:
     """One row of findings: top category, peak month, mean delivery days, repeat rate, top payment.
 
     ``review_weighted`` takes the mean delivery time after the join to reviews, as the batch
-    report does. A part without an answer is NULL.
+    report does; ``customer_key`` sets whose repeat rate it is. A part without an answer is NULL.
     """
     ds = sharing_distinct_orders(ds)
     delivery = review_weighted_delivery_days(ds) if review_weighted else average_delivery_days(ds)
@@ -111,7 +113,7 @@ def key_insights(ds: Dataset, review_weighted: bool = False) -> DataFrame:
         top_category(ds).select(F.col("category").alias("top_category"), F.col("revenue").alias("top_category_revenue")),
         peak_month(ds).select(F.col("month").alias("peak_month"), F.col("revenue").alias("peak_revenue")),
         delivery,
-        repeat_purchase_rate(ds),
+        repeat_purchase_rate(ds, customer_key),
         top_payment_method(ds).select(
             F.col("payment_type").alias("top_payment_type"), F.col("share_pct").alias("top_payment_share_pct")
         ),

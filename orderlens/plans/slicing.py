@@ -56,6 +56,12 @@ def filter_states(orders: DataFrame, customers_df: DataFrame, states: Sequence[s
     return orders.join(chosen, "customer_id", "left_semi")
 
 
+def slice_orders(ds: Dataset, start_month=None, end_month=None, states: Sequence[str] | None = None) -> Dataset:
+    """The Dataset with only its orders restricted, for analyses that join child rows to orders anyway."""
+    kept = filter_states(filter_month_range(distinct_orders(ds), start_month, end_month), ds.customers, states)
+    return ds.with_tables(orders=kept.select(*ds.orders.columns), orders_distinct=True)
+
+
 def slice_dataset(
     ds: Dataset,
     start_month: str | None = None,
@@ -66,12 +72,9 @@ def slice_dataset(
 
     Orders keep every status, identical repeats once. Buyers, products and categories stay whole.
     """
-    kept = filter_states(filter_month_range(distinct_orders(ds), start_month, end_month), ds.customers, states)
-    kept = kept.select(*ds.orders.columns)
-    keys = kept.select("order_id")
-    return ds.with_tables(
-        orders_distinct=True,
-        orders=kept,
+    sliced = slice_orders(ds, start_month, end_month, states)
+    keys = sliced.orders.select("order_id")
+    return sliced.with_tables(
         items=ds.items.join(keys, "order_id", "left_semi"),
         payments=ds.payments.join(keys, "order_id", "left_semi"),
         reviews=ds.reviews.join(keys, "order_id", "left_semi"),
@@ -102,12 +105,12 @@ def order_preview(ds: Dataset, n: int = 100) -> DataFrame:
 
 
 def slice_kpis(ds: Dataset, start_month=None, end_month=None, states=None) -> DataFrame:
-    return report.kpis(slice_dataset(ds, start_month, end_month, states))
+    return report.kpis(slice_orders(ds, start_month, end_month, states))
 
 
 def slice_monthly_revenue(ds: Dataset, start_month=None, end_month=None, states=None) -> DataFrame:
     """Monthly revenue of the slice's delivered orders with items; NULL months left out, NULL revenue as 0."""
-    monthly = revenue.monthly_revenue(slice_dataset(ds, start_month, end_month, states))
+    monthly = revenue.monthly_revenue(slice_orders(ds, start_month, end_month, states))
     return (
         monthly.where(F.col("month").isNotNull())
         .select("month", F.coalesce("monthly_revenue", F.lit(0).cast("decimal(28,2)")).alias("revenue"))
@@ -116,29 +119,29 @@ def slice_monthly_revenue(ds: Dataset, start_month=None, end_month=None, states=
 
 
 def slice_top_categories(ds: Dataset, start_month=None, end_month=None, states=None, n: int = 10) -> DataFrame:
-    return revenue.top_categories(slice_dataset(ds, start_month, end_month, states), n)
+    return revenue.top_categories(slice_orders(ds, start_month, end_month, states), n)
 
 
 def slice_payment_share(ds: Dataset, start_month=None, end_month=None, states=None) -> DataFrame:
-    return payments.payment_share(slice_dataset(ds, start_month, end_month, states))
+    return payments.payment_share(slice_orders(ds, start_month, end_month, states))
 
 
 def slice_delivery_days_by_review(ds: Dataset, start_month=None, end_month=None, states=None) -> DataFrame:
-    return delivery.delivery_days_by_review(slice_dataset(ds, start_month, end_month, states))
+    return delivery.delivery_days_by_review(slice_orders(ds, start_month, end_month, states))
 
 
 def slice_orders_by_weekday(ds: Dataset, start_month=None, end_month=None, states=None) -> DataFrame:
-    return report.orders_by_weekday(slice_dataset(ds, start_month, end_month, states))
+    return report.orders_by_weekday(slice_orders(ds, start_month, end_month, states))
 
 
 def slice_retention_matrix(
     ds: Dataset, start_month=None, end_month=None, states=None, cohorts: int = 12, periods: int = 7
 ) -> DataFrame:
-    return customers.retention_matrix(slice_dataset(ds, start_month, end_month, states), cohorts, periods)
+    return customers.retention_matrix(slice_orders(ds, start_month, end_month, states), cohorts, periods)
 
 
 def slice_order_preview(ds: Dataset, start_month=None, end_month=None, states=None, n: int = 100) -> DataFrame:
-    return order_preview(slice_dataset(ds, start_month, end_month, states), n)
+    return order_preview(slice_orders(ds, start_month, end_month, states), n)
 
 
 SLICE_INSIGHT_COLUMNS = ("peak_month", "peak_revenue", "top_category", "repeat_rate_pct", "avg_delivery_days")
@@ -157,4 +160,4 @@ def dashboard_insights(ds: Dataset) -> DataFrame:
 
 
 def slice_key_insights(ds: Dataset, start_month=None, end_month=None, states=None) -> DataFrame:
-    return dashboard_insights(slice_dataset(ds, start_month, end_month, states))
+    return dashboard_insights(slice_orders(ds, start_month, end_month, states))

@@ -3,6 +3,7 @@
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixture
 from orderlens.plans import customers, delivery, payments, report, revenue, slicing
@@ -158,3 +159,14 @@ def test_metric_labels(ds):
         "avg_order_value": "R$126.25",
         "repeat_rate_pct": "60.0%",
     }
+
+
+def test_headline_numbers_per_person(spark):
+    # Made-up case: two accounts with one order each belong to one person.
+    ds = fixture.build(spark)
+    one = ds.with_tables(
+        orders=ds.orders.where("order_id IN ('o6', 'o7')"), customers=ds.customers.withColumn("customer_unique_id", F.lit("u"))
+    )
+    assert report.kpis(one).first()["repeat_rate_pct"] == 0.0
+    assert report.kpis(one, "customer_unique_id").first()["repeat_rate_pct"] == 100.0
+    assert report.key_insights(one, customer_key="customer_unique_id").first()["repeat_rate_pct"] == 100.0

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import fractional_days, month_bounds, month_label, weekday_name, whole_days
+from orderlens.functions.dates import days_since, fractional_days, month_bounds, month_label, weekday_name, whole_days
 from orderlens.functions.numbers import rounded_ratio
 
 CASES = [(625, 100), (-625, 100), (1, 3), (2, 3), (5, 2), (7, 2), (10**25 + 5, 10), (123456789, 7), (0, 9), (1, 16)]
@@ -99,3 +99,9 @@ def test_rounded_ratio_property(spark):
     with localcontext() as ctx:
         ctx.prec = 80
         check()
+
+
+def test_days_since_a_given_time_and_since_now(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01 12:00:00' AS t")
+    fixed, now = df.select(days_since("t", "2024-01-03 00:00:00"), days_since("t")).first()
+    assert fixed == 1.5 and now > 365

@@ -5,7 +5,8 @@ import os
 import pytest
 
 import fixture
-from orderlens.plans import revenue
+from orderlens.plans import revenue, slicing
+from orderlens.sources.dataset import persist_dataset, unpersist_dataset
 from orderlens.sources.readers import MissingTableError, load_dataset, table_row_counts
 from orderlens.sources.views import register_views
 
@@ -83,3 +84,15 @@ def test_parquet_round_trip_and_views(spark, scratch):
     counts = dict(tuple(r) for r in register_views(again, "t_").collect())
     assert counts["t_order_items"] == 11 and counts["t_category_names"] == 2
     assert spark.sql("SELECT count(*) FROM t_shop_orders").first()[0] == 10
+
+
+def test_persisted_tables_serve_many_selections(spark):
+    ds = fixture.build(spark)
+    cached = persist_dataset(ds)
+    try:
+        assert all(df.storageLevel.useMemory for df in cached.tables().values())
+        for states in (["SP"], ["RJ", "MG"]):
+            assert slicing.slice_kpis(cached, states=states).collect() == slicing.slice_kpis(ds, states=states).collect()
+    finally:
+        unpersist_dataset(cached)
+    assert not any(df.storageLevel.useMemory for df in cached.tables().values())
