@@ -15,8 +15,8 @@ def table_path(root: str, name: str) -> str:
 def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
     """Writes ``df`` as table ``name`` under ``root``, replacing any earlier copy whole.
 
-    Spark writes through a commit protocol, so readers never see a half-written file set; a
-    rerun after a stop overwrites the table instead of adding to it.
+    A rerun after a stop overwrites the table instead of adding to it. The earlier copy goes before
+    the new one is complete, so read the table after the run, not during it.
     """
     path = table_path(root, name)
     df.write.mode("overwrite").format(fmt).save(path)

@@ -2,7 +2,7 @@
 
 Each job reads new files of a table as a Structured Streaming source, keeps its state in
 Spark's checkpointed state store or in tables under a state folder, and after every
-micro-batch writes the current result. A job stopped at any point resumes from its
+micro-batch updates its result. A job stopped at any point resumes from its
 checkpoint without losing or double-counting rows; once every row has arrived, the result
 equals the batch analysis of the same name.
 """
