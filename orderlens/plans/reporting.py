@@ -1,7 +1,7 @@
 """End-to-end reports: the batch report and one dashboard view, written as tables.
 
-Each output is written whole through Spark's commit protocol; running a report again
-replaces every output table instead of adding to it.
+Each output is written whole; running a report again replaces every output table instead of
+adding to it.
 """
 
 from __future__ import annotations
