@@ -6,10 +6,12 @@ length (0-1, 1-2, 2-4, 4-8, ...), each with a process of its own, so a shingle t
 thousands of times costs a few processes, and equal shares of two documents see equal points. Two
 components agree with a probability equal to the weighted Jaccard similarity of the multisets.
 
-Signatures are cut into bands. Documents that agree on a band are linked to the least and the
-greatest document there, never to all others, and each link is checked on the exact overlap of the
-two multisets. Groups are what the checked links connect. Documents with equal multisets are one
-node from the start, so thousands of copies cost no more than one.
+Signatures are cut into bands, and documents that agree on a band are candidates. Each is first
+compared with the band's hub, the document with the most company in all its bands: the original
+among its edited copies. Where that leaves the documents of a band in several groups, pairs from
+different groups are found by the rarest shingles they share, which any similar pair must have. Every
+link is checked on the exact overlap of the two multisets. Groups are what the checked links connect.
+Documents with equal multisets are one node from the start, so thousands of copies cost no more than one.
 
 Defined results: words are separated by ASCII white space; a text of one to four words is one shingle;
 NULL, empty and blank texts count as copies of each other; repeated rows are copies; an empty table
@@ -19,6 +21,7 @@ gives an empty table.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,6 +48,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at similarity 0.8 shares a band with probability 0.99995
 ID_BITS = 44
 FILTER_BITS = 26
+FREQUENCY_BITS = 20
 
 _U = np.uint64
 
@@ -195,23 +199,83 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+def checked(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The links ``a``, ``b`` whose shingles overlap enough."""
+    for side in ("a", "b"):
+        links = links.join(sets.select(F.col("content").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+    return links.where(overlap("of_a", "of_b") >= similarity).select("a", "b")
+
+
+def shingle_frequencies(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur in ``sets``, by their lowest ``FREQUENCY_BITS`` bits: the same size however many there are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        for batch in batches:
+            for shingles in batch.column(0):
+                np.add.at(total, np.frombuffer(shingles.as_py(), np.uint32) & (1 << FREQUENCY_BITS) - 1, 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "times"])
+
+    rows = sets.select("shingles").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    table = np.zeros(1 << FREQUENCY_BITS, np.int64)
+    table[np.asarray(rows["slot"], dtype=np.int64)] = np.asarray(rows["times"], dtype=np.int64)
+    return table
+
+
+def rare_shingle_links(sets: DataFrame, similarity: float) -> DataFrame:
+    """All links ``a``, ``b`` between ``sets`` of different ``root`` that can be similar.
+
+    With the shingles of every set in one common order, the first one that two similar sets share is near the
+    beginning of both. Rare ones come first, so that few other sets have them. Of the sets with a shingle,
+    those of its most frequent root are not paired with each other.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def rarest(shingles: pd.Series) -> pd.Series:
+        out = []
+        for x in shingles:
+            x = np.frombuffer(x, np.uint32)
+            first = x[np.lexsort((x, shared.value[x & (1 << FREQUENCY_BITS) - 1]))]
+            out.append(first[: len(x) - int(np.ceil(similarity * len(x) - 1e-9)) + 1].astype(np.int64))
+        return pd.Series(out)
+
+    size = (F.length("shingles") / 4).cast("long").alias("size")
+    keys = sets.select("content", "root", size, F.posexplode(rarest("shingles")).alias("at", "shingle"))
+    keys = stored(keys.withColumn("left", F.col("size") - F.col("at")).drop("at"), "near-duplicate-rare-shingles")
+    roots = keys.groupBy("shingle", "root").agg(F.count("*").alias("sets")).groupBy("shingle")
+    roots = roots.agg(F.max(F.struct("sets", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1")
+    keys = keys.join(roots.select("shingle", F.col("most.root").alias("main")), "shingle")
+    x, y = keys.where("root != main").alias("x"), keys.alias("y")
+    least = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-6  # shingles that a similar pair shares
+    can_be = (F.col("x.root") != F.col("y.root")) & (F.least("x.left", "y.left") >= least)
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & can_be)
+    return pairs.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct()
+
+
 def similar_contents(docs: DataFrame, profiles: DataFrame, text: str, similarity: float) -> DataFrame:
-    """Checked links ``a``, ``b`` between contents that share a band."""
+    """Checked links ``a``, ``b`` that connect all similar contents that share a band."""
     members = profiles.groupBy("content").agg(F.first("bands").alias("bands")).select("content", F.explode("bands").alias("band"))
-    ends = members.groupBy("band").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
+    crowds = members.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    members = stored(members.join(crowds, "band"), "near-duplicate-bands")
+    company = members.groupBy("content").agg(F.sum("crowd").alias("company"))
+    hubs = members.join(company, "content").groupBy("band").agg(F.max(F.struct("company", "content")).alias("hub"))
     links = (
-        members.join(ends, "band")
-        .select("content", F.explode(F.array("least", "most")).alias("other"))
-        .where("content != other")
-        .select(F.greatest("content", "other").alias("a"), F.least("content", "other").alias("b"))
+        members.join(hubs.select("band", F.col("hub.content").alias("hub")), "band")
+        .where("content != hub")
+        .select(F.greatest("content", "hub").alias("a"), F.least("content", "hub").alias("b"))
         .distinct()
     )
-    links = stored(links, "near-duplicate-candidates")
-    wanted = links.select(F.explode(F.array("a", "b")).alias("content"))
-    sets = stored(shingle_sets(docs, text, wanted), "near-duplicate-shingles")
-    for side in ("a", "b"):
-        links = links.join(sets.select(F.col("content").alias(side), F.col("shingles").alias(f"of_{side}")), side)
-    return links.where(overlap("of_a", "of_b") >= similarity).select("a", "b")
+    sets = stored(shingle_sets(docs, text, members), "near-duplicate-shingles")
+    links = stored(checked(links, sets, similarity), "near-duplicate-links")
+
+    groups = group_links(links, "near-duplicate-hub-groups").select(F.col("node").alias("content"), "root")
+    rooted = members.where("crowd > 2").join(groups, "content", "left").withColumn("root", F.coalesce("root", "content"))
+    unsettled = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    unsettled = rooted.join(unsettled, "band", "left_semi").select("content", "root").distinct()
+    rest = rare_shingle_links(stored(sets.join(unsettled, "content"), "near-duplicate-unsettled"), similarity)
+    return links.unionByName(checked(rest, sets, similarity))
 
 
 def content_groups(docs: DataFrame, text: str, profiles: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
