@@ -17,6 +17,25 @@ def in_fold(doc_id: str, modulus: int, remainder: int) -> Column:
     return F.coalesce(id_remainder(doc_id, modulus) == remainder, F.lit(False))
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1), without ids whose labels are NULL or disagree."""
+    return (
+        labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.min(label).alias("label"), F.max(label).alias("_most"))
+        .where("label = _most")
+        .select("doc_id", F.col("label").cast("int").alias("label"))
+    )
+
+
+def odds_shift(labels: DataFrame, label: str, sampled: np.ndarray) -> float:
+    """What moves a logistic curve fitted to the ``sampled`` labels to the class shares of all known labels."""
+    ones, share = int(np.sum(sampled)), known_labels(labels, label).agg(F.avg("label")).first()[0]
+    if not 0 < ones < len(sampled) or not 0 < share < 1:
+        return 0.0
+    return float(np.log(share / (1 - share)) - np.log(ones / (len(sampled) - ones)))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of at most ``per_class`` documents of each label.
 
@@ -25,13 +44,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     The picked ids are at most ``2 * per_class`` small rows and go to the scan of the documents,
     whose texts are not shuffled.
     """
-    known = (
-        labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min(label).alias("label"), F.max(label).alias("_most"))
-        .where("label = _most")
-        .select("doc_id", F.col("label").cast("int").alias("label"))
-    )
+    known = known_labels(labels, label)
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     return (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

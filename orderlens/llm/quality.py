@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from orderlens.llm.labelled import id_remainder, in_fold, labelled_sample, logistic_curve
+from orderlens.llm.labelled import id_remainder, in_fold, labelled_sample, logistic_curve, odds_shift
 from orderlens.llm.text_arrays import (
     RAW_WORD,
     map_texts,
@@ -131,14 +131,21 @@ def fit_quality(features: list[np.ndarray], good: np.ndarray) -> QualityModel:
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
-    """A model fitted to at most ``per_class`` good and as many poor labelled documents."""
+    """A model fitted to at most ``per_class`` good and as many poor labelled documents.
+
+    Its curve is moved to the class shares of all labels, so that scores don't depend on the sample's shares.
+    """
     rows = labelled_sample(documents, labels, "quality", per_class).toArrow()
     rows = rows.sort_by("text")
     features = []
     for texts in text_slices(rows["text"]):
         f, firsts = indicators(texts)
         features += np.split(f.astype(np.int32), firsts[1:-1]) if len(texts) else []
-    return fit_quality(features, np.asarray(rows["label"], dtype=np.int64))
+    good = np.asarray(rows["label"], dtype=np.int64)
+    model = fit_quality(features, good)
+    if model.slope:
+        model.shift += odds_shift(labels, "quality", good)
+    return model
 
 
 def score_quality(

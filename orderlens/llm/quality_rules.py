@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
-from orderlens.llm.labelled import labelled_sample, logistic_curve
+from orderlens.llm.labelled import labelled_sample, logistic_curve, odds_shift
 from orderlens.llm.text_arrays import (
     RAW_WORD,
     map_texts,
@@ -169,11 +169,18 @@ def fit_rules(texts: pa.Array, good: np.ndarray, passes: int = 60, rate: float =
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> RulesModel:
-    """A model fitted to at most ``per_class`` good and as many poor labelled documents."""
+    """A model fitted to at most ``per_class`` good and as many poor labelled documents.
+
+    Its curve is moved to the class shares of all labels, so that scores don't depend on the sample's shares.
+    """
     rows = labelled_sample(documents, labels, "quality", per_class).toArrow().sort_by("text")
     order = np.random.default_rng(5).permutation(len(rows))
     rows = rows.take(pa.array(order))
-    return fit_rules(rows["text"].combine_chunks(), np.asarray(rows["label"], dtype=np.int64))
+    good = np.asarray(rows["label"], dtype=np.int64)
+    model = fit_rules(rows["text"].combine_chunks(), good)
+    if model.slope:
+        model.shift += odds_shift(labels, "quality", good)
+    return model
 
 
 def judge_quality(

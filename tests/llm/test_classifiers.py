@@ -126,3 +126,14 @@ def test_rules_judge_unseen_texts():
     model = quality_rules.fit_rules(*labelled_texts(3, 200))
     texts, good = labelled_texts(4, 80)
     assert ((model.probabilities(quality_rules.parse(texts)) >= 0.3) == (good == 1)).mean() >= 0.9
+
+
+def test_scores_keep_the_class_shares_of_all_labels(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, " ".join(prose(draw, 30)), int(i % 7 > 0)) for i in range(1400)]  # nothing in a text tells its label
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    texts = pa.array([r[1] for r in rows])
+    scores = quality.train(table.drop("quality"), table.drop("text"), per_class=200).probabilities(texts)
+    assert scores.mean() == pytest.approx(6 / 7, abs=0.08)
+    scores = quality_rules.train(table.drop("quality"), table.drop("text"), per_class=200).probabilities(quality_rules.parse(texts))
+    assert scores.mean() == pytest.approx(6 / 7, abs=0.08)
