@@ -73,15 +73,17 @@ def with_lexical_features(urls: DataFrame) -> DataFrame:
     return urls.withColumns({f"_{k}": v.cast("double") for k, v in values.items()} | {"_suffix": F.substring_index("_host", ".", -2)})
 
 
-def with_suffix_statistics(urls: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Adds how many labelled addresses have the suffix, and their smoothed share of blocked ones.
-
-    The statistics have at most a row for each labelled address, of which there is a bounded number.
-    """
-    by_suffix = labelled.groupBy("_suffix").agg(
-        F.log1p(F.count("*")).alias("_suffix_pages"), ((F.sum("_blocked") + 1) / (F.count("*") + 2)).alias("_suffix_blocked")
+def suffix_statistics(decided: DataFrame) -> DataFrame:
+    """For each suffix how many addresses the rules decide, and their smoothed share of blocked ones."""
+    blocked = F.count_if(F.col("_rule.verdict") == "block")
+    return decided.groupBy("_suffix").agg(
+        F.log1p(F.count("*")).alias("_suffix_pages"), ((blocked + 1) / (F.count("*") + 2)).alias("_suffix_blocked")
     )
-    return urls.join(F.broadcast(by_suffix), "_suffix", "left").fillna({"_suffix_pages": 0.0, "_suffix_blocked": 0.5})
+
+
+def with_suffix_statistics(urls: DataFrame, by_suffix: DataFrame) -> DataFrame:
+    """Adds the statistics of each address's suffix; one that no decided address has counts as half blocked."""
+    return urls.join(by_suffix, "_suffix", "left").fillna({"_suffix_pages": 0.0, "_suffix_blocked": 0.5})
 
 
 def fit_trees(labelled: DataFrame) -> GBTClassificationModel:
@@ -95,7 +97,7 @@ def judge_urls(
     """``pages`` with ``host``, ``path``, the deciding ``rule`` if any, and the ``verdict``.
 
     The trees are fitted to at most ``per_class`` blocked and as many allowed addresses, picked by
-    their hashes. Columns of the same names as the new ones are replaced.
+    their hashes; the statistics of suffixes are those of all decided addresses. Columns of the same names as the new ones are replaced.
     """
     new = {"host", "path", "rule", "verdict"}
     keep = [c for c in (pages.columns if keep is None else keep) if c.lower() not in new]
@@ -113,8 +115,9 @@ def judge_urls(
     if labelled.select("_blocked").distinct().count() < 2:
         return urls.select(*answer(F.lit("allow")))
     vectors = VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="_features")
-    model = fit_trees(vectors.transform(with_suffix_statistics(labelled, labelled)).select("_features", "_blocked"))
-    judged = model.transform(vectors.transform(with_suffix_statistics(urls, labelled)))
+    by_suffix = stored(suffix_statistics(decided), "url-suffixes")
+    model = fit_trees(vectors.transform(with_suffix_statistics(labelled, by_suffix)).select("_features", "_blocked"))
+    judged = model.transform(vectors.transform(with_suffix_statistics(urls, by_suffix)))
     return judged.select(*answer(F.when(F.col("prediction") == 1, "block").otherwise("allow")))
 
 

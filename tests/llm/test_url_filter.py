@@ -36,3 +36,12 @@ def test_without_examples_the_rest_is_allowed(spark):
     pages = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
     assert [r.verdict for r in judge_urls(pages).collect()] == ["allow"]
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_suffixes_outside_the_training_sample_count(spark):
+    sites = range(10, 50)
+    rules = tuple((("allow", "block")[i % 2], f"s{i}.net/d/") for i in sites)
+    urls = [(i, f"http://s{i}.net/d/{k}") for i in sites for k in range(5)] + [(100 + i, f"http://s{i}.net/e/7") for i in sites]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, rules=rules, per_class=15).collect()}
+    assert [found[100 + i] for i in sites] == [("allow", "block")[i % 2] for i in sites]
