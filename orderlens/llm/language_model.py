@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Strin
 from orderlens.llm.tables import stored
 from orderlens.llm.text_arrays import RAW_WORD, ngram_hashes, ragged_ranges, span_hashes, text_bytes, text_slices, word_spans
 
-ORDER = 2
+ORDER = 3
 LEAST_COUNT = 2
 BACKOFF = 0.4
 BLOCK_BYTES = 2 << 20

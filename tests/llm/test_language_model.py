@@ -34,3 +34,9 @@ def test_scores_equal_brute_force(spark, monkeypatch, order):
     for i, want in enumerate(scores_by_hand(order)):
         assert found[i].n_words == len((TEXTS[i] or "").split())
         assert found[i].score == (want if want is None else pytest.approx(want))
+
+
+def test_scores_look_two_words_back(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in lm.score_documents(docs).collect()}
+    assert [found[i] for i in range(len(TEXTS))] == [want if want is None else pytest.approx(want) for want in scores_by_hand(3)]
