@@ -30,6 +30,7 @@ from orderlens.llm.text_arrays import map_texts
 
 CAPACITY = 1024
 END_TOKEN = 2
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,12 +38,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str):
-    """The byte-pair encoder for a file of ranked tokens; names of special tokens in a text are ordinary text."""
+    """The byte-pair encoder for a file of ranked tokens; the name of a special token in a text is that token."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -66,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "
         def compute(texts: pa.Array) -> list:
             rows = []
             for text in texts:
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_TOKEN], dtype="<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_TOKEN], dtype="<u4")
                 ends = list(range(len(ids), 0, -capacity))[::-1]
                 rows.append(
                     [

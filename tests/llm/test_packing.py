@@ -47,7 +47,7 @@ def test_pieces_hold_the_tokens_of_whole_texts(spark, tokenizer_folder):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(tokenizer_folder, "byte_bpe_50k.json"))
-    texts = ["", None, "a  b\n \n c", "it's 'll 12é <b> \u00a0 x", "word and more " * 900, "same", "same"]
+    texts = ["", None, "a  b\n \n c", "it's 'll 12é <b> \u00a0 x", "word and more " * 900, "same", "same", "one <|endoftext|> two<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     pieces = packing.token_pieces(docs, os.path.join(tokenizer_folder, "byte_bpe_50k.tiktoken"), ["doc_id"], capacity=64)
     rows = packing.pack(pieces, 64).collect()
