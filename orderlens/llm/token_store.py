@@ -21,6 +21,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import stored
-from orderlens.llm.text_arrays import ragged_ranges, text_bytes, text_slices
+from orderlens.llm.text_arrays import text_bytes, text_slices
 from orderlens.session import fresh_folder
 
 END_TOKEN = 1
@@ -44,12 +45,16 @@ HEAD = "<8sIIQQI"  # magic, part and number of the file, documents, tokens, plan
 SAMPLE = 1 << 12  # bits between two stored counts of ones
 BLOCK = 1 << 18  # bits compressed together
 
-# Kinds of bytes: white space, ASCII letters, other ASCII, parts of other characters.
-_SPACE, _LETTER, _SIGN, _OTHER = range(4)
-_KIND = np.array([_SPACE if b in b"\t\n\v\f\r " else _OTHER if b > 127 else _LETTER if chr(b).isalpha() else _SIGN for b in range(256)], np.uint8)
+# Kinds of bytes: white space, ASCII letters, the apostrophe, other ASCII, parts of other characters.
+_SPACE, _LETTER, _APOSTROPHE, _SIGN, _OTHER = range(5)
+_KIND = np.array([_SIGN] * 128 + [_OTHER] * 128, np.uint8)
+_KIND[list(b"\t\n\v\f\r ")] = _SPACE
+_KIND[[b for b in range(128) if chr(b).isalpha()]] = _LETTER
+_KIND[ord("'")] = _APOSTROPHE
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-# True for pairs of kinds between which a text can be cut without changing its tokens.
-_CUT = np.array([b != _SPACE and (a == _SPACE or (a, b) == (_LETTER, _SIGN)) for a in range(4) for b in range(4)])
+# True for pairs of kinds between which a text can be cut without changing its tokens. An apostrophe may begin a token such as 's.
+_DIVIDED = {(_LETTER, _SIGN), (_LETTER, _APOSTROPHE), (_SIGN, _LETTER)}
+_CUT = np.array([b != _SPACE and (a == _SPACE or (a, b) in _DIVIDED) for a in range(5) for b in range(5)])
 
 
 class WordEncoder:
@@ -64,7 +69,7 @@ class WordEncoder:
 
         self.whole, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         vocabulary = self.whole.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -73,15 +78,12 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Remembers the ids of ``words``."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        plain = [w for w in words if w.isascii() and w.isalpha()]
-        for i in range(0, len(plain), 64):  # words of letters alone need no preparation, and each ends with a closing token
-            ids = np.array(self.plain.encode(" ".join(plain[i : i + 64]), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            for word, start, end in zip(plain[i : i + 64], [0, *ends[:-1].tolist()], ends.tolist()):
-                self.known[word] = ids[start:end].tobytes()
-        rest = [w for w in words if not (w.isascii() and w.isalpha())]
+        plain = [w for w in words if w.isalpha() and (w.isascii() or w == w.lower() and is_normalized("NFC", w))]
+        for i in range(0, len(plain), 256):  # words of letters alone need no preparation, and each ends with a closing token
+            ids = np.array(self.plain.encode(" ".join(plain[i : i + 256]), add_special_tokens=False).ids, "<u4")
+            ends, data = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist(), ids.tobytes()
+            self.known.update((word, data[start:end]) for word, start, end in zip(plain[i : i + 256], [0, *ends], ends))
+        rest = [w for w in words if w not in self.known]
         for word, found in zip(rest, self.whole.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
@@ -92,18 +94,19 @@ class WordEncoder:
             return np.zeros(0, "<u4"), np.zeros(len(offsets), np.int64)
         data, kind = _LOWER[data], _KIND[data]
         cut = np.ones(len(data), bool)
-        cut[1:] = _CUT[kind[:-1] * np.uint8(4) + kind[1:]]
+        cut[1:] = _CUT[kind[:-1] * np.uint8(5) + kind[1:]]
         cut[offsets[offsets < len(data)]] = True
-        starts = np.flatnonzero(cut)
-        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
-        distinct = [w.strip("\t\n\v\f\r ") for w in words.dictionary.to_pylist()]
-        self.learn([w for w in dict.fromkeys(distinct) if w not in self.known])
-        found = [self.known[w] for w in distinct]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        codes = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(found), "<u4")[ragged_ranges((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
-        at = np.concatenate([[0], np.cumsum(lengths[codes])])
-        return ids, at[np.searchsorted(starts, offsets)]
+        inside = kind != _SPACE
+        starts, data = np.flatnonzero(cut & inside), data[inside]
+        bounds = np.append(np.flatnonzero(cut[inside]), len(data))
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        self.learn([w for w in distinct if w not in self.known])
+        _, ends, ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices).buffers()
+        at = np.frombuffer(ends, np.int64, len(starts) + 1) // 4
+        return np.frombuffer(ids, "<u4", at[-1]), at[np.searchsorted(starts, offsets)]
 
     def documents(self, texts: pa.Array, end: int = END_TOKEN) -> tuple[np.ndarray, np.ndarray]:
         """As :meth:`encode`, with the id ``end`` after each text."""
@@ -135,8 +138,8 @@ def pack_tokens(doc_ids: pa.Array, ends: np.ndarray, ids: np.ndarray, part: int
     squeeze = zstandard.ZstdCompressor(level=1)
     for plane in range(planes - 1, -1, -1):
         bits = (ids & ids.dtype.type(1 << plane)).astype(bool)
-        ones = np.add.reduceat(bits, np.arange(0, len(bits), SAMPLE), dtype=np.int64)
         packed = np.packbits(bits)
+        ones = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), SAMPLE // 8), dtype=np.int64)
         blocks = [squeeze.compress(packed[i : i + BLOCK // 8]) for i in range(0, len(packed), BLOCK // 8)]
         out += [np.cumsum([0, *ones]).astype("<i8").tobytes(), np.cumsum([0, *map(len, blocks)]).astype("<i8").tobytes(), *blocks]
         ids = np.concatenate([ids[np.flatnonzero(~bits)], ids[np.flatnonzero(bits)]])
