@@ -10,20 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import orders as order_ops
 from orderlens.plans import (
+    anomalies,
     approximate,
+    backlog,
     baskets,
     cleaning,
+    communities,
+    cube,
     customers,
     delivery,
+    drivers,
     facts,
     forecast,
     fulfilment,
     payments,
+    prices,
     profiling,
+    repeat,
     report,
     reporting,
     revenue,
     reviews,
+    routes,
     slicing,
     sql_report,
     states,
@@ -401,3 +409,42 @@ def clean_order_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_by_state(spark: SparkSession, root: str) -> DataFrame:
     return states.dashboard_by_state(_ds(spark, root), fresh_folder(spark, "dashboard_by_state"))
+
+
+# How sales, prices, buyers and deliveries develop
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return prices.price_changes(_ds(spark, root))
+
+
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return backlog.open_orders_by_day(_ds(spark, root))
+
+
+def repurchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    return repeat.repurchase_curve(_ds(spark, root))
+
+
+def next_category(spark: SparkSession, root: str) -> DataFrame:
+    return repeat.next_category(_ds(spark, root))
+
+
+def sales_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.sales_anomalies(_ds(spark, root))
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    return cube.revenue_cube(_ds(spark, root))
+
+
+def delivery_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return routes.delivery_time_percentiles(_ds(spark, root), load_table(spark, root, SELLERS), fresh_folder(spark, "delivery_time_percentiles"))
+
+
+def delay_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.delay_drivers(_ds(spark, root), load_table(spark, root, SELLERS))
+
+
+def seller_communities(spark: SparkSession, root: str) -> DataFrame:
+    return communities.seller_communities(_ds(spark, root))

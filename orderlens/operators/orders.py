@@ -25,6 +25,7 @@ from orderlens.sources.dataset import Dataset
 DELIVERED = "delivered"
 PURCHASED = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
+ESTIMATED_AT = "order_estimated_delivery_date"
 
 
 def distinct_orders(ds: Dataset) -> DataFrame:
@@ -58,6 +59,30 @@ def delivered_order_rows(ds: Dataset) -> DataFrame:
     return ds.orders.where(F.col("order_status") == F.lit(DELIVERED))
 
 
+def order_lifecycles(orders: DataFrame) -> DataFrame:
+    """One row per ``order_id`` with what all of its rows say together.
+
+    ``placed_at`` and ``delivered_at`` are the earliest known times, ``promised_day`` the latest promise.
+    ``void`` marks orders that were canceled or unavailable, or are delivered at an unknown time.
+    """
+    status = F.col("order_status")
+    rows = orders.groupBy("order_id").agg(
+        F.min(PURCHASED).alias("placed_at"),
+        F.min(DELIVERED_AT).alias("delivered_at"),
+        F.max(F.to_date(ESTIMATED_AT)).alias("promised_day"),
+        F.max(F.coalesce(status.isin("canceled", "unavailable"), F.lit(False))).alias("gone"),
+        F.max(F.coalesce(status == DELIVERED, F.lit(False))).alias("arrived"),
+    )
+    void = F.col("gone") | (F.col("arrived") & F.col("delivered_at").isNull())
+    return rows.select("order_id", "placed_at", "delivered_at", "promised_day", void.alias("void"))
+
+
+def order_purchase_times(ds: Dataset) -> DataFrame:
+    """``order_id`` and ``placed_at``, the earliest purchase time among its rows of any status, where one is known."""
+    placed = ds.orders.where(F.col(PURCHASED).isNotNull()).groupBy("order_id")
+    return placed.agg(F.min(PURCHASED).alias("placed_at"))
+
+
 def with_order_dates(orders: DataFrame) -> DataFrame:
     """Adds purchase ``month`` (first-of-month date), ``weekday`` and delivery durations."""
     return orders.withColumns(
@@ -147,3 +172,10 @@ def english_categories(ds: Dataset) -> DataFrame:
 def attribute_to_person(df: DataFrame, ds: Dataset) -> DataFrame:
     """Adds ``customer_unique_id`` by an exact inner join on ``customer_id``; rows without a buyer drop out."""
     return df.join(ds.customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
+
+
+def person_orders(ds: Dataset) -> DataFrame:
+    """``person``, ``order_id`` and ``placed_at`` of every delivered order of a known purchase time, over all accounts of a person."""
+    rows = delivered_order_rows(ds).where(F.col(PURCHASED).isNotNull()).select("order_id", "customer_id", PURCHASED)
+    owned = attribute_to_person(rows, ds).withColumnRenamed("customer_unique_id", "person")
+    return owned.groupBy("person", "order_id").agg(F.min(PURCHASED).alias("placed_at"))

@@ -15,6 +15,7 @@ from orderlens.functions.dates import elapsed_seconds, fractional_days, month_la
 from orderlens.functions.numbers import money_sum, percentage, rounded_double, rounded_ratio, total_value
 from orderlens.operators.orders import (
     DELIVERED_AT,
+    ESTIMATED_AT,
     PURCHASED,
     delivered_order_rows,
     delivered_orders,
@@ -24,7 +25,6 @@ from orderlens.operators.orders import (
 )
 from orderlens.sources.dataset import Dataset
 
-ESTIMATED_AT = "order_estimated_delivery_date"
 SECONDS_PER_HOUR = 3600
 
 

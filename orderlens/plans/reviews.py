@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlens.functions.dates import ntz_literal, whole_days
-from orderlens.operators.orders import DELIVERED_AT, PURCHASED, delivered_order_rows
+from orderlens.operators.orders import DELIVERED_AT, ESTIMATED_AT, PURCHASED, delivered_order_rows
 from orderlens.sources.dataset import Dataset
 
 POOR_SCORE = 2
 GOOD_SCORE = 4
 
-ESTIMATED_AT = "order_estimated_delivery_date"
 # Orders of average risk that every group of orders is mixed with, so that small groups don't stray.
 PRIOR_ORDERS = 20
 
