@@ -34,8 +34,8 @@ WORDS = 5
 LEAST = 100
 RANKS = 2000
 NO_LANGUAGE = "und"
-SLICE_BYTES = 4 << 20
-HELD_KEYS = 1 << 22
+SLICE_BYTES = 2 << 20
+HELD_KEYS = 1 << 21
 FILTER_BITS = range(16, 29)
 PARTS = 16
 
