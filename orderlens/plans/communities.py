@@ -9,7 +9,7 @@ from orderlens.operators.orders import attribute_to_person
 from orderlens.session import fresh_folder
 from orderlens.sources.dataset import Dataset
 
-ROUNDS = 40
+ROUNDS = 20
 LEVELS = 3
 
 
@@ -34,7 +34,7 @@ def _written(df: DataFrame) -> DataFrame:
 
 
 def settle(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``node`` and ``community`` after nodes have moved to the community that raises modularity most, until none gains.
+    """``node`` and ``community`` after nodes have moved to the community that raises modularity most, until none gains or for ``rounds`` rounds.
 
     ``links`` has both directions of each link, and loops. All nodes choose at once, but only half of them, another
     half each round, may move, so that two nodes don't keep changing places.

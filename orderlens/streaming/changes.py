@@ -30,7 +30,8 @@ def kept_rows(spark: SparkSession, root: str, batch: int, touched: DataFrame) ->
 
 def delivered_versions(orders: DataFrame, *columns: Column | str) -> DataFrame:
     """Delivered order rows as ``order_id``, the given columns and ``row_id``, equal for identical rows only."""
-    row_id = F.sha2(F.to_json(F.struct(*orders.columns)), 256)
+    text = [F.col(c).cast("string").alias(c) for c in orders.columns]  # times as text keep their microseconds, which JSON would cut off
+    row_id = F.sha2(F.to_json(F.struct(*text)), 256)
     return orders.where(F.col("order_status") == F.lit(DELIVERED)).select("order_id", *columns, row_id.alias("row_id")).distinct()
 
 

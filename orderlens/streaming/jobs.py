@@ -10,13 +10,15 @@ is lost or counted twice across stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.dates import SECONDS_PER_DAY, month_label, month_start
 from orderlens.functions.numbers import percentage, rounded_double, rounded_money, total_value
-from orderlens.operators.orders import DELIVERED, DELIVERED_AT, PURCHASED, with_order_dates
+from orderlens.operators.orders import DELIVERED, DELIVERED_AT, ESTIMATED_AT, PURCHASED, with_order_dates
 from orderlens.operators.reshape import one_row
 from orderlens.sources.readers import conform
 from orderlens.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec, ddl
@@ -29,7 +31,8 @@ from orderlens.streaming.changes import (
     order_changes,
     sums_per_order,
 )
-from orderlens.streaming.store import commit_version, fold_totals, folder_exists, read_current, read_pointer
+from orderlens.streaming.keyed import fold_keyed, read_keyed
+from orderlens.streaming.store import commit_version, fold_totals, read_current, read_pointer
 
 
 def table_stream(
@@ -49,25 +52,28 @@ def table_stream(
     return conform(reader.load(path), spec)
 
 
-def _sums_sink(root: str, keys: list[str], sums: list[Column]):
-    """A foreachBatch function that stores each batch's sums per order under the batch's number.
+Orders = DataFrame | Callable[[], DataFrame]
 
-    A batch run again after a stop replaces its own sums. Earlier batches are not read or written.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+def _current(orders: Orders) -> DataFrame:
+    """The order table as it stands; a function that reads it gives each batch the rows that have come since."""
+    return orders if isinstance(orders, DataFrame) else orders()
 
-    return write
+
+def _sums_sink(root: str, keys: list[str], sums: dict[str, Column], refresh: Callable[[], object]):
+    """A foreachBatch function that adds each batch's sums to those kept per order, and then updates the result."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(*keys).agg(*[value.alias(name) for name, value in sums.items()])
+        fold_keyed(rows, root, batch_id, keys, dict.fromkeys(sums, "sum"))
+        refresh()
+
+    return fold
 
 
 def _stored_sums(spark: SparkSession, root: str, keys: str, sums: dict[str, str]) -> DataFrame:
     """The sums per order over all batches so far."""
-    columns = ", ".join([keys, *(f"{c} {kind}" for c, kind in sums.items())])
-    if not folder_exists(spark, root):
-        return spark.createDataFrame([], columns)
-    names = [k.split()[0] for k in keys.split(", ")]
-    return spark.read.schema(f"{columns}, batch bigint").parquet(root).groupBy(*names).agg(*[F.sum(c).alias(c) for c in sums])
+    return read_keyed(spark, root, ", ".join([keys, *(f"{c} {kind}" for c, kind in sums.items())]))[0]
 
 
 def _refreshed(result: DataFrame, state_dir: str) -> DataFrame:
@@ -95,8 +101,8 @@ def _await(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def _key_type(orders: DataFrame) -> str:
-    return orders.schema["order_id"].dataType.simpleString()
+def _key_type(orders: Orders) -> str:
+    return _current(orders).schema["order_id"].dataType.simpleString()
 
 
 def _delivered(orders: DataFrame) -> DataFrame:
@@ -104,24 +110,24 @@ def _delivered(orders: DataFrame) -> DataFrame:
 
 
 # The next three analyses stream in rows that belong to orders, and keep sums per order. The order
-# table meets those sums only when the result is refreshed, so rows may come before their order
-# exists or is delivered.
+# table meets those sums when the result is refreshed, after each batch, so rows may come before their
+# order exists or is delivered.
 
 
 def start_monthly_revenue(
-    spark: SparkSession, items_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
+    spark: SparkSession, items_dir: str, orders: Orders, state_dir: str, trigger=None, max_files_per_trigger=None
 ) -> list[StreamingQuery]:
-    items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
-    sums = [F.sum("tv").alias("value_sum"), F.count("tv").alias("value_count")]
-    sink = _sums_sink(f"{state_dir}/sums", ["order_id"], sums)
+    items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger, key_type=_key_type(orders))
+    sums = {"value_sum": F.sum("tv").cast("decimal(29,2)"), "value_count": F.count("tv")}
+    sink = _sums_sink(f"{state_dir}/sums", ["order_id"], sums, lambda: refresh_monthly_revenue(spark, orders, state_dir))
     return [_start(items.select("order_id", total_value().alias("tv")), state_dir, "sums", "append", sink, trigger)]
 
 
-def refresh_monthly_revenue(spark: SparkSession, orders: DataFrame, state_dir: str) -> DataFrame:
+def refresh_monthly_revenue(spark: SparkSession, orders: Orders, state_dir: str) -> DataFrame:
     """Monthly revenue of all items so far, by the orders as they stand now."""
     kinds = {"value_sum": "decimal(29,2)", "value_count": "bigint"}
     sums = _stored_sums(spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}", kinds)
-    rows = _delivered(orders).select("order_id", month_label(month_start(PURCHASED)).alias("month")).join(sums, "order_id")
+    rows = _delivered(_current(orders)).select("order_id", month_label(month_start(PURCHASED)).alias("month")).join(sums, "order_id")
     months = rows.groupBy("month").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.when(F.sum("value_count") > 0, F.sum("value_sum").cast("decimal(28,2)")).alias("monthly_revenue"),
@@ -130,30 +136,30 @@ def refresh_monthly_revenue(spark: SparkSession, orders: DataFrame, state_dir: s
 
 
 def run_monthly_revenue(spark, items_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
-    _await(start_monthly_revenue(spark, items_dir, state_dir, None, max_files_per_trigger, _key_type(orders)))
+    _await(start_monthly_revenue(spark, items_dir, orders, state_dir, None, max_files_per_trigger))
     return refresh_monthly_revenue(spark, orders, state_dir)
 
 
 def start_payment_breakdown(
-    spark: SparkSession, payments_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
+    spark: SparkSession, payments_dir: str, orders: Orders, state_dir: str, trigger=None, max_files_per_trigger=None
 ) -> list[StreamingQuery]:
-    pays = table_stream(spark, payments_dir, PAYMENTS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
-    sums = [
-        F.sum("payment_value").alias("value_sum"),
-        F.count("payment_value").alias("value_count"),
-        F.sum("payment_installments").alias("installments"),
-        F.count("payment_installments").alias("installment_rows"),
-    ]
-    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "payment_type"], sums)
+    pays = table_stream(spark, payments_dir, PAYMENTS, max_files_per_trigger=max_files_per_trigger, key_type=_key_type(orders))
+    sums = {
+        "value_sum": F.sum("payment_value"),
+        "value_count": F.count("payment_value"),
+        "installments": F.sum("payment_installments"),
+        "installment_rows": F.count("payment_installments"),
+    }
+    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "payment_type"], sums, lambda: refresh_payment_breakdown(spark, orders, state_dir))
     return [_start(pays, state_dir, "sums", "append", sink, trigger)]
 
 
-def refresh_payment_breakdown(spark: SparkSession, orders: DataFrame, state_dir: str) -> DataFrame:
+def refresh_payment_breakdown(spark: SparkSession, orders: Orders, state_dir: str) -> DataFrame:
     """The payment mix of all payments so far, by the orders as they stand now."""
     kinds = {"value_sum": "decimal(28,2)", "value_count": "bigint", "installments": "bigint", "installment_rows": "bigint"}
     sums = _stored_sums(spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}, payment_type string", kinds)
     types = (
-        _delivered(orders).select("order_id").join(sums, "order_id").groupBy("payment_type")
+        _delivered(_current(orders)).select("order_id").join(sums, "order_id").groupBy("payment_type")
         .agg(F.count_distinct("order_id").alias("orders"), *[F.sum(c).alias(c) for c in kinds])
     )
     result = types.select(
@@ -166,24 +172,25 @@ def refresh_payment_breakdown(spark: SparkSession, orders: DataFrame, state_dir:
 
 
 def run_payment_breakdown(spark, payments_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
-    _await(start_payment_breakdown(spark, payments_dir, state_dir, None, max_files_per_trigger, _key_type(orders)))
+    _await(start_payment_breakdown(spark, payments_dir, orders, state_dir, None, max_files_per_trigger))
     return refresh_payment_breakdown(spark, orders, state_dir)
 
 
 def start_delivery_time_by_review(
-    spark: SparkSession, reviews_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
+    spark: SparkSession, reviews_dir: str, orders: Orders, state_dir: str, trigger=None, max_files_per_trigger=None
 ) -> list[StreamingQuery]:
-    reviews = table_stream(spark, reviews_dir, REVIEWS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
-    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "review_score"], [F.count(F.lit(1)).alias("reviews")])
+    reviews = table_stream(spark, reviews_dir, REVIEWS, max_files_per_trigger=max_files_per_trigger, key_type=_key_type(orders))
+    refresh = lambda: refresh_delivery_time_by_review(spark, orders, state_dir)
+    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "review_score"], {"reviews": F.count(F.lit(1))}, refresh)
     return [_start(reviews, state_dir, "sums", "append", sink, trigger)]
 
 
-def refresh_delivery_time_by_review(spark: SparkSession, orders: DataFrame, state_dir: str) -> DataFrame:
+def refresh_delivery_time_by_review(spark: SparkSession, orders: Orders, state_dir: str) -> DataFrame:
     """Delivery time against the score of all reviews so far, by the orders as they stand now."""
     sums = _stored_sums(
         spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}, review_score int", {"reviews": "bigint"}
     )
-    dated = with_order_dates(orders.dropDuplicates().where(F.col(DELIVERED_AT).isNotNull())).select(
+    dated = with_order_dates(_current(orders).dropDuplicates().where(F.col(DELIVERED_AT).isNotNull())).select(
         "order_id", "delivery_seconds"
     )
     scores = dated.join(sums, "order_id").groupBy("review_score").agg(
@@ -197,10 +204,68 @@ def refresh_delivery_time_by_review(spark: SparkSession, orders: DataFrame, stat
 
 
 def run_delivery_time_by_review(spark, reviews_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
-    _await(start_delivery_time_by_review(spark, reviews_dir, state_dir, None, max_files_per_trigger, _key_type(orders)))
+    _await(start_delivery_time_by_review(spark, reviews_dir, orders, state_dir, None, max_files_per_trigger))
     return refresh_delivery_time_by_review(spark, orders, state_dir)
 
 
+OVERDUE_STATE = {
+    "last_purchase": ("timestamp_ntz", "max"),
+    "promised_day": ("date", "max"),
+    "delivered_at": ("timestamp_ntz", "min"),
+    "gone": ("boolean", "max"),
+    "arrived": ("boolean", "max"),
+}
+
+
+def start_overdue_deliveries(
+    spark: SparkSession, orders_dir: str, state_dir: str, trigger=None, max_files_per_trigger=None, key_type: str = "string"
+) -> list[StreamingQuery]:
+    """Keeps a table of orders that are not delivered by their promised day, while order rows stream in.
+
+    All that an order's rows say is folded into one row, so they may come in any order and more than once.
+    Orders that arrived in time or were canceled stay so whatever comes later; they are kept apart and not read again
+    for the result.
+    """
+    orders = table_stream(spark, orders_dir, ORDERS, max_files_per_trigger=max_files_per_trigger, key_type=key_type)
+    status = F.col("order_status")
+    rows = orders.select(
+        "order_id",
+        F.col(PURCHASED).alias("last_purchase"),
+        F.to_date(ESTIMATED_AT).alias("promised_day"),
+        F.col(DELIVERED_AT).alias("delivered_at"),
+        F.coalesce(status.isin("canceled", "unavailable"), F.lit(False)).alias("gone"),
+        F.coalesce(status == DELIVERED, F.lit(False)).alias("arrived"),
+    )
+    settled = F.col("gone") | (F.to_date("delivered_at") <= F.col("promised_day"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        how = {c: combine for c, (_, combine) in OVERDUE_STATE.items()}
+        fold_keyed(batch, f"{state_dir}/orders", batch_id, ["order_id"], how, settled, "last_purchase")
+        _refreshed(_overdue(batch.sparkSession, state_dir, key_type), state_dir)
+
+    return [_start(rows, state_dir, "overdue", "append", fold, trigger)]
+
+
+def _overdue(spark: SparkSession, state_dir: str, key_type: str) -> DataFrame:
+    columns = ", ".join([f"order_id {key_type}", *(f"{c} {kind}" for c, (kind, _) in OVERDUE_STATE.items())])
+    rows, latest = read_keyed(spark, f"{state_dir}/orders", columns, done=False)
+    today, arrived = F.to_date(F.lit(latest).cast("timestamp_ntz")), F.to_date("delivered_at")
+    late = (F.col("promised_day") < today) & ~(F.col("arrived") & arrived.isNull())
+    days = F.datediff(F.least(arrived, today), "promised_day")
+    return rows.where(late).select("order_id", "promised_day", "delivered_at", days.alias("days_late"))
+
+
+def overdue_deliveries_result(spark: SparkSession, state_dir: str, key_type: str = "string") -> DataFrame:
+    """The overdue orders as of the last batch."""
+    schema = f"order_id {key_type}, promised_day date, delivered_at timestamp_ntz, days_late int"
+    return read_current(spark, f"{state_dir}/result", schema).orderBy("order_id")
+
+
+def run_overdue_deliveries(spark, orders_dir, state_dir, max_files_per_trigger=None, key_type: str = "string") -> DataFrame:
+    _await(start_overdue_deliveries(spark, orders_dir, state_dir, None, max_files_per_trigger, key_type))
+    return overdue_deliveries_result(spark, state_dir, key_type)
+
+
 # The last two analyses add each batch's changes to running totals (``streaming.changes``).
 
 

@@ -2,6 +2,7 @@
 
 import os
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 import fixture
 from orderlens.plans import delivery, payments, report, revenue
 from orderlens.plans.customers import cohort_retention
+from orderlens.sources.schemas import ORDERS, ddl
 from orderlens.streaming import jobs as stream_jobs
+from orderlens.streaming.keyed import fold_keyed
+from orderlens.streaming.store import read_current, read_pointer
 from orderlens.streaming.upsert import stored_monthly_revenue, upsert_monthly_revenue
 
 
@@ -128,3 +132,79 @@ def test_upsert_takes_any_batch_id_and_integer_keys(spark, scratch):
     store = os.path.join(scratch, "store")
     upsert_monthly_revenue(spark, store, "50%25/a b", orders, items.limit(0))
     assert rows(upsert_monthly_revenue(spark, store, "", orders, items)) == rows(revenue.monthly_revenue(ds))
+
+
+def test_results_are_current_between_batches(spark, scratch):
+    ds = fixture.build(spark)
+    folder, orders_dir, state = (os.path.join(scratch, n) for n in ("items", "orders", "state"))
+    _land(ds.orders.where("order_id < 'o4'"), orders_dir)
+    _land(ds.items.where("order_id < 'o4'"), folder)
+    orders = lambda: spark.read.parquet(orders_dir)
+    query = stream_jobs.start_monthly_revenue(spark, folder, orders, state, {"processingTime": "0 seconds"})[0]
+    try:
+        query.processAllAvailable()
+        early = ds.with_tables(orders=orders(), items=ds.items.where("order_id < 'o4'"))
+        assert rows(read_current(spark, f"{state}/result")) == rows(revenue.monthly_revenue(early))
+        _land(ds.orders.where("order_id >= 'o4'"), orders_dir)
+        _land(ds.items.where("order_id >= 'o4'"), folder)
+        query.processAllAvailable()
+        assert rows(read_current(spark, f"{state}/result")) == rows(revenue.monthly_revenue(ds))
+    finally:
+        query.stop()
+
+
+def test_order_rows_a_microsecond_apart_both_count(spark, scratch):
+    ds = fixture.build(spark)
+    again = ds.orders.where("order_id = 'o2'").withColumn("order_purchase_timestamp", F.expr("order_purchase_timestamp + interval 0.000001 second"))
+    orders = ds.orders.unionByName(again)
+    got = upsert_monthly_revenue(spark, os.path.join(scratch, "store"), "a", orders, ds.items)
+    assert rows(got) == rows(revenue.monthly_revenue(ds.with_tables(orders=orders)))
+
+
+def test_a_batch_reads_only_the_folders_of_its_keys(spark, scratch):
+    root = os.path.join(scratch, "keyed")
+    table = lambda *pairs: spark.createDataFrame(pairs, "k int, n long")
+    fold_keyed(table(*[(k, 1) for k in range(200)]), root, 0, ["k"], {"n": "sum"})
+    folders = read_pointer(spark, root)["versions"][-1]["folders"]
+    fold_keyed(table((7, 5), (7, 1)), root, 1, ["k"], {"n": "sum"})
+    now = read_pointer(spark, root)["versions"][-1]["folders"]
+    changed = [b for b in folders if now[b] != folders[b]]
+    assert len(changed) == 1
+    # With every other folder unreadable, the same batch can run again and gives the same rows.
+    for bucket, folder in folders.items():
+        if bucket not in changed:
+            for part in Path(folder).rglob("part-*.parquet"):
+                part.write_bytes(b"not a table, made up for this test")
+    fold_keyed(table((7, 5), (7, 1)), root, 1, ["k"], {"n": "sum"})
+    found = {r.k: r.n for r in spark.read.parquet(now[changed[0]]).collect()}
+    assert found[7] == 7 and set(found.values()) == {1, 7}
+
+
+def test_overdue_orders_come_and_go(spark, scratch):
+    # order, status, purchased, delivered, promised
+    first = [
+        ("late", "shipped", "2024-01-01", None, "2024-01-05"),
+        ("lost", "shipped", "2024-01-01", None, "2024-01-05"),
+        ("canceled later", "shipped", "2024-01-01", None, "2024-01-05"),
+        ("in time", "delivered", "2024-01-01", "2024-01-05 23:00", "2024-01-05"),
+        ("unknown", "delivered", "2024-01-01", None, "2024-01-05"),
+        ("promised anew", "shipped", "2024-01-01", None, "2024-01-05"),
+        ("not due", "created", "2024-01-10 08:00", None, "2024-01-10"),
+    ]
+    second = [
+        ("late", "delivered", "2024-01-01", "2024-01-08 01:00", "2024-01-05"),
+        ("canceled later", "canceled", "2024-01-01", None, "2024-01-05"),
+        ("promised anew", "shipped", None, None, "2024-02-05"),
+        ("in time", "shipped", "2024-01-01", None, "2024-01-04"),
+        ("unknown", "delivered", "2024-01-01", "2024-03-01", "2024-01-05"),
+        ("new", "created", "2024-01-20", None, "2024-01-30"),
+    ]
+    land = lambda part: _land(spark.createDataFrame([(o, "c", s, *[fixture.ts(t) for t in (p, None, None, d, e)]) for o, s, p, d, e in part], ddl(ORDERS)), folder)
+    folder, state = os.path.join(scratch, "orders"), os.path.join(scratch, "state")
+    land(first)
+    got = stream_jobs.run_overdue_deliveries(spark, folder, state).collect()
+    assert {r.order_id: r.days_late for r in got} == {"late": 5, "lost": 5, "canceled later": 5, "promised anew": 5}
+    land(second)
+    land(second)
+    got = stream_jobs.run_overdue_deliveries(spark, folder, state, 1).collect()
+    assert {r.order_id: r.days_late for r in got} == {"late": 3, "lost": 15, "not due": 10, "unknown": 15}
