@@ -46,6 +46,22 @@ def load_tokenizer(path: str):
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def load_slow_tokenizer(path: str):
+    """The same vocabulary from the file beside the ranks: slower, but it takes white space of any length."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+
+
+def encode_text(path: str, text: str) -> list[int]:
+    """The token ids of a whole text, by the ranked tokens at ``path``."""
+    try:
+        return load_tokenizer(path).encode(text, allowed_special="all")
+    except ValueError:  # about a million blanks in a row are too many for the splitting pattern
+        return load_slow_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of each document: ``keep``, ``piece``, ``start``, ``length`` and ``ids``.
 
@@ -62,12 +78,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "
     )
 
     def make():
-        encoder = load_tokenizer(tokenizer)
-
         def compute(texts: pa.Array) -> list:
             rows = []
             for text in texts:
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_TOKEN], dtype="<u4")
+                ids = np.array([*encode_text(tokenizer, text.as_py() or ""), END_TOKEN], dtype="<u4")
                 ends = list(range(len(ids), 0, -capacity))[::-1]
                 rows.append(
                     [

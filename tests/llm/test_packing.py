@@ -43,6 +43,12 @@ def tokenizer_folder():
     return os.environ["TOKENIZER_DIR"]
 
 
+def test_very_long_blanks_are_encoded(tokenizer_folder):
+    path = os.path.join(tokenizer_folder, "byte_bpe_50k.tiktoken")
+    ids = packing.encode_text(path, "a" + " " * 2_000_000 + "b")
+    assert len(ids) == 2_000_001 and ids[:9] + ids[-9:] == packing.encode_text(path, "a" + " " * 17 + "b")
+
+
 def test_pieces_hold_the_tokens_of_whole_texts(spark, tokenizer_folder):
     from tokenizers import Tokenizer
 
