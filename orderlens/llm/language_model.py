@@ -4,10 +4,10 @@ The score of a word is its n-gram's count divided by that of the words before it
 the corpus holds fewer than ``LEAST_COUNT`` times counts as unseen: then the next shorter one is taken,
 for a factor of ``BACKOFF``. A document's score is the mean base-10 logarithm over its words.
 
-Documents are first put together in blocks of about a megabyte. Every block sends its distinct n-grams,
+Documents are first put together in blocks of a few megabytes. Every block sends its distinct n-grams,
 hashed, to partitions by hash, where they are counted over all blocks and the counts joined back. One
-row holds all n-grams of a block for one partition, six bytes each, because rows of one n-gram would
-take several times the corpus. The counts return to their block, which scores its documents. A frequent
+row holds all n-grams of a block for one partition, as the gaps between their sorted hashes, because rows of one
+n-gram would take several times the corpus. The counts return to their block, which scores its documents. A frequent
 n-gram is one entry per block, however often it occurs there.
 
 Defined results: words are separated by ASCII white space; NULL, empty and blank texts have no words and a NULL
@@ -32,8 +32,9 @@ from orderlens.llm.text_arrays import RAW_WORD, ngram_hashes, ragged_ranges, spa
 ORDER = 3
 LEAST_COUNT = 2
 BACKOFF = 0.4
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 PARTITION_NGRAMS = 3_000_000
+HASH_BITS = 52  # of each n-gram, kept when it is sent
 
 _U = np.uint64
 
@@ -86,6 +87,20 @@ def _partition(hashes: np.ndarray, partitions: int) -> np.ndarray:
     return ((hashes >> _U(48)) * _U(partitions) >> _U(16)).astype(np.int64)
 
 
+def byte_planes(numbers: np.ndarray) -> list[bytes]:
+    """Whole numbers as their lowest bytes, their next ones and so on, each compressed; planes of zeros at the end are left out."""
+    planes = max(-(-int(numbers.max(initial=0)).bit_length() // 8), 1)
+    each = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8).T
+    return [zstandard.compress(each[k].tobytes(), 1) for k in range(planes)]
+
+
+def from_byte_planes(planes: list[bytes]) -> np.ndarray:
+    numbers = 0
+    for k, plane in enumerate(planes):
+        numbers = numbers | np.frombuffer(zstandard.decompress(plane), np.uint8).astype(np.int64) << 8 * k
+    return numbers
+
+
 def ngram_counts(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
     """For each ``block`` and partition, the corpus counts of the block's distinct n-grams there, by hash."""
 
@@ -95,33 +110,30 @@ def ngram_counts(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
                 hashes = np.concatenate(_ngrams(row["texts"], np.array(row["ends"], np.int64), order)[0])
                 distinct, times = np.unique(hashes, return_counts=True)
                 cuts = np.searchsorted(_partition(distinct, partitions), np.arange(partitions + 1))
-                low = distinct.view(np.uint16).reshape(-1, 4)[:, :3]
+                high = (distinct >> _U(64 - HASH_BITS)).astype(np.int64)
                 full = np.flatnonzero(np.diff(cuts))
                 parts = [slice(cuts[p], cuts[p + 1]) for p in full]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(full, pa.int32()),
                         pa.array([row["block"]] * len(full), pa.string()),
-                        pa.array([low[s].tobytes() for s in parts], pa.binary()),
-                        pa.array([times[s].astype(np.uint32).tobytes() for s in parts], pa.binary()),
+                        pa.array([byte_planes(np.diff(high[s], prepend=0)) for s in parts], pa.list_(pa.binary())),
+                        pa.array([byte_planes(times[s]) for s in parts], pa.list_(pa.binary())),
                     ],
                     names=["part", "block", "ngrams", "times"],
                 )
 
     def count(rows: pa.Table) -> pa.Table:
-        sent = rows["ngrams"].to_pylist()
-        low = np.frombuffer(b"".join(sent), np.uint16).reshape(-1, 3)
-        keys = np.zeros((len(low), 4), np.uint16)
-        keys[:, :3] = low
-        _, at = np.unique(keys.view(_U).ravel(), return_inverse=True)
-        times = np.frombuffer(b"".join(rows["times"].to_pylist()), np.uint32)
-        counts = np.bincount(at, times)[at].astype("<i8")
-        cuts = np.append(0, np.cumsum([len(x) // 6 for x in sent]))
-        packed = [zstandard.compress(counts[i:j].tobytes(), 1) for i, j in zip(cuts[:-1], cuts[1:])]
-        return pa.table({"block": rows["block"], "part": rows["part"], "counts": pa.array(packed, pa.binary())})
+        sent = [np.cumsum(from_byte_planes(x)) for x in rows["ngrams"].to_pylist()]
+        _, at = np.unique(np.concatenate(sent), return_inverse=True)
+        times = np.concatenate([from_byte_planes(x) for x in rows["times"].to_pylist()])
+        counts = np.bincount(at, times)[at].astype(np.int64)
+        cuts = np.append(0, np.cumsum([len(x) for x in sent]))
+        packed = [byte_planes(counts[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
+        return pa.table({"block": rows["block"], "part": rows["part"], "counts": pa.array(packed, pa.list_(pa.binary()))})
 
-    sent = blocks.select("block", "texts", "ends").mapInArrow(send, "part int, block string, ngrams binary, times binary")
-    return sent.groupBy("part").applyInArrow(count, "block string, part int, counts binary")
+    sent = blocks.select("block", "texts", "ends").mapInArrow(send, "part int, block string, ngrams array<binary>, times array<binary>")
+    return sent.groupBy("part").applyInArrow(count, "block string, part int, counts array<binary>")
 
 
 def backoff_scores(counts: list[np.ndarray], firsts: np.ndarray, total: int) -> np.ndarray:
@@ -156,7 +168,7 @@ def score_documents(docs: DataFrame, text: str = "text", keep: list[str] | None
                 rows, texts, ends, parts = (batch.column(k)[i] for k in range(4))
                 hashes, firsts = _ngrams(texts.as_py(), np.array(ends.as_py(), np.int64), order)
                 _, at = np.unique(np.concatenate(hashes), return_inverse=True)
-                counts = np.concatenate([np.frombuffer(zstandard.decompress(p["counts"]), "<i8") for p in parts.as_py() or []] or [np.zeros(0, np.int64)])[at]
+                counts = np.concatenate([from_byte_planes(p["counts"]) for p in parts.as_py() or []] or [np.zeros(0, np.int64)])[at]
                 words = backoff_scores(np.split(counts, np.cumsum([len(h) for h in hashes])[:-1]), firsts, total)
                 length = np.diff(firsts)
                 sums = np.diff(np.append(0, np.cumsum(words))[firsts])
