@@ -3,8 +3,8 @@
 A spaced seed is a fixed mask over twelve words that looks at some positions and ignores the
 others, so a passage is still found when the words at ignored positions were replaced. Hashes of
 all masked runs of the benchmark are looked up among those of the documents. Around each
-hit the two texts are then compared word by word, and the best stretch counts as a leak when it
-has enough equal words, whatever words in between were replaced.
+hit the two texts are then compared word by word, and every separate stretch that has enough equal words
+counts as a leak, whatever words in between were replaced.
 
 The benchmark is cut into blocks of a bounded number of words. Each block is sent to the scan of
 the documents, which are never shuffled; a larger benchmark only means more blocks.
@@ -12,8 +12,8 @@ the documents, which are never shuffled; a larger benchmark only means more bloc
 Words are compared in lower case, without punctuation.
 
 Defined results: NULL or empty texts and items hold no words and never match; items of fewer words
-than a mask spans match where a document has exactly their words in a row, if there are at least
-``SHORTEST``; repeated documents or items are each reported; empty tables give no leaks.
+than a mask spans match where a document has exactly their words in a row; when documents are removed, items of
+fewer than ``SHORTEST`` words don't count, since everyday text holds them; repeated documents or items are each reported; empty tables give no leaks.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from orderlens.llm.text_arrays import PLAIN_WORD, map_texts, span_hashes, text_bytes, word_spans
+from orderlens.llm.text_arrays import PLAIN_WORD, map_texts, ragged_ranges, span_hashes, text_bytes, word_spans
 
 # 1: the word must be equal, 0: it is ignored.
 MASKS = ("111010110111", "110111011011", "101101111101")
 SPAN = 12
 LEAST_EQUAL = 13  # equal words that make a stretch a leak; all words of an item that has fewer
-SHORTEST = 8
+SHORTEST = 8  # words of an item whose presence removes a document
 BLOCK_WORDS = 1_000_000
 PIECE_WORDS, PIECE_STEP = 512, 384
 FILTER_BITS = 22
@@ -67,7 +67,7 @@ def _run_hashes(words: np.ndarray, firsts: np.ndarray, places: list[int], span:
 def _patterns(lengths: np.ndarray) -> list[tuple[str, list[int], int]]:
     """Name, looked-at places and span of each mask, and of each length of a short item."""
     masks = [(m, [k for k, c in enumerate(m) if c == "1"], SPAN) for m in MASKS]
-    short = sorted({int(n) for n in lengths if SHORTEST <= n < SPAN})
+    short = sorted({int(n) for n in lengths if 0 < n < SPAN})
     return masks + [(str(n), list(range(n)), n) for n in short]
 
 
@@ -89,7 +89,9 @@ class Benchmark:
                 at_item = np.searchsorted(self.firsts, at, "right") - 1
                 exact = np.diff(self.firsts)[at_item] == span
                 h, at = h[exact], at[exact]
-            found.append((h, at))
+            # Where an item repeats itself, its first place will do: the text is compared with what lies around it.
+            _, first = np.unique(np.column_stack([np.searchsorted(self.firsts, at, "right").astype(np.uint64), h]), axis=0, return_index=True)
+            found.append((h[first], at[first]))
         h, at = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(h, kind="stable")
         self.seeds, self.places = h[order], at[order]
@@ -104,12 +106,10 @@ class Benchmark:
             h, at = _run_hashes(words, firsts, places, span)
             hit = np.flatnonzero(self.filter[h >> np.uint64(64 - FILTER_BITS)])
             low, high = (np.searchsorted(self.seeds, h[hit], side) for side in ("left", "right"))
-            for k in np.flatnonzero(high > low):
-                there = self.places[low[k] : high[k]]
-                pairs.append(np.column_stack([np.full(len(there), at[hit[k]]), there]))
+            pairs.append(np.column_stack([np.repeat(at[hit], high - low), self.places[ragged_ranges(low, high - low)]]))
         out: list[dict] = [{} for _ in range(len(texts))]
-        if pairs:
-            here, there = np.concatenate(pairs).T
+        here, there = np.concatenate(pairs).T
+        if len(here):
             text = np.searchsorted(firsts, here, "right") - 1
             item = np.searchsorted(self.firsts, there, "right") - 1
             for t, i, shift in np.unique(np.column_stack([text, item, here - there]), axis=0).tolist():
@@ -117,31 +117,29 @@ class Benchmark:
         return [sorted(found.values(), key=lambda x: (x[1], str(x[0]))) for found in out]
 
     def _compare(self, words, firsts, t: int, i: int, shift: int, out: dict) -> None:
-        """Adds the best stretch of text ``t`` against item ``i``, laid ``shift`` words on, if it is a leak."""
+        """Adds the stretches of text ``t`` that are leaks of item ``i``, laid ``shift`` words on: the best one, then those beside it."""
         lo = max(self.firsts[i], firsts[t] - shift)
         hi = min(self.firsts[i + 1], firsts[t + 1] - shift)
         equal = words[lo + shift : hi + shift] == self.words[lo:hi]
-        sums = np.append(0, np.cumsum(np.where(equal, 1, -2)))
-        gain = sums - np.minimum.accumulate(sums)
-        end = int(gain.argmax())
-        begin = int(end - sums[: end + 1][::-1].argmin())
-        matched = int(equal[begin:end].sum())
-        size = int(self.firsts[i + 1] - self.firsts[i])
-        if matched >= min(LEAST_EQUAL, size):
-            key, found = (i, int(lo + shift + begin - firsts[t]) // SPAN), out
-            leak = (
-                self.ids[i],
-                int(lo + shift + begin - firsts[t]),
-                end - begin,
-                int(lo + begin - self.firsts[i] + self.shift[i]),
-                matched,
-            )
-            if key not in found or found[key][4] < matched:
-                found[key] = leak
-
-
-def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", block_words: int = BLOCK_WORDS) -> list[Benchmark]:
-    """The benchmark as blocks of about ``block_words`` words; long items are cut into overlapping pieces."""
+        least, todo = min(LEAST_EQUAL, int(self.firsts[i + 1] - self.firsts[i])), [(0, len(equal))]
+        while todo:
+            left, right = todo.pop()
+            sums = np.append(0, np.cumsum(np.where(equal[left:right], 1, -2)))
+            gain = sums - np.minimum.accumulate(sums)
+            end = int(gain.argmax())
+            begin = int(end - sums[: end + 1][::-1].argmin())
+            matched = int(equal[left + begin : left + end].sum())
+            if matched < least:
+                continue
+            todo += [(left, left + begin), (left + end, right)]
+            first = int(lo + shift + left + begin - firsts[t])
+            key = (i, first // SPAN)
+            if key not in out or out[key][4] < matched:
+                out[key] = (self.ids[i], first, end - begin, int(lo + left + begin - self.firsts[i] + self.shift[i]), matched)
+
+
+def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", block_words: int = BLOCK_WORDS, shortest: int = 1) -> list[Benchmark]:
+    """The items of ``shortest`` words or more as blocks of about ``block_words`` words; long items are cut into overlapping pieces."""
 
     def make():
         def compute(texts: pa.Array) -> list:
@@ -152,10 +150,10 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str =
 
     pieces = (
         map_texts(benchmark, text, [StructField("_words", ArrayType(LongType()))], make, [item_id])
-        .where(F.size("_words") >= SHORTEST)
+        .where(F.size("_words") >= shortest)
         .withColumn("_at", F.explode(F.expr(f"sequence(0, greatest(0, size(_words) - {PIECE_WORDS - PIECE_STEP + 1}), {PIECE_STEP})")))
         .select(F.col(f"`{item_id}`").alias("id"), F.col("_at").alias("at"), F.slice("_words", F.col("_at") + 1, PIECE_WORDS).alias("words"))
-        .where(F.size("words") >= SHORTEST)
+        .where(F.size("words") >= shortest)
     )
     total = pieces.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
     count = -(-total // block_words)
@@ -211,7 +209,7 @@ def without_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark under ``root``."""
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
     out = docs
-    for block in benchmark_blocks(benchmark):
+    for block in benchmark_blocks(benchmark, shortest=SHORTEST):
         rows = out.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
         out = with_leaks(rows, block, benchmark.schema["item_id"].dataType, keep=["row"]).where("size(leaks) = 0").select("row.*")
     return out
