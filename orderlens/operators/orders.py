@@ -43,15 +43,17 @@ def delivered_orders(ds: Dataset) -> DataFrame:
     return rows if ds.orders_distinct else rows.dropDuplicates()
 
 
-def sharing_distinct_orders(ds: Dataset) -> Dataset:
-    """The Dataset with its orders de-duplicated once, for analyses made of several parts.
+def sharing_delivered_orders(ds: Dataset) -> Dataset:
+    """The Dataset with delivered orders only, identical repeats once, for analyses made of several parts.
 
-    Every part then reads the same de-duplicated orders, so Spark plans that shuffle once
-    and reuses it; status tests still reach the scan, beneath the de-duplication.
+    Every part reads the same rows, so Spark scans and shuffles them once and reuses the result. The status is
+    equal in all rows and so is no key of the de-duplication but its first value; Spark doesn't move a part's own
+    filters beneath a first value, where they would make each part's scan differ from the others'.
     """
     if ds.orders_distinct:
         return ds
-    return ds.with_tables(orders=ds.orders.dropDuplicates(), orders_distinct=True)
+    keys = [c for c in ds.orders.columns if c != "order_status"]
+    return ds.with_tables(orders=delivered_order_rows(ds).dropDuplicates(keys), orders_distinct=True)
 
 
 def delivered_order_rows(ds: Dataset) -> DataFrame:

@@ -65,7 +65,7 @@ def rfm_scores(
     monetary_cutoffs: tuple[float, float] = (200, 500),
     customer_key: str = ACCOUNT,
 ) -> DataFrame:
-    """RFM scores and segment of each customer against the reference time ``as_of``.
+    """RFM scores and segment of each customer against the reference time ``as_of``, or against now where it is ``None``.
 
     Recency is 3 within ``recency_days[0]`` fractional days of ``as_of`` (a later purchase
     included), 2 within ``recency_days[1]``, else 1; frequency is 2 from ``min_frequency``
@@ -78,10 +78,10 @@ def rfm_scores(
 
 def score_rfm(metrics: DataFrame, as_of, recency_days, min_frequency, monetary_cutoffs) -> DataFrame:
     """Adds the three scores and the segment to RFM metrics rows."""
-    seconds = elapsed_seconds("last_purchase", ntz_literal(as_of))
-    r1, r2 = (F.lit(Decimal(str(d)) * SECONDS_PER_DAY) for d in recency_days)
+    days = days_since("last_purchase", as_of)
+    r1, r2 = recency_days
     m1, m2 = (F.lit(Decimal(str(m))) for m in monetary_cutoffs)
-    recency = F.when(seconds <= r1, 3).when(seconds <= r2, 2).otherwise(1)
+    recency = F.when(days <= r1, 3).when(days <= r2, 2).otherwise(1)
     frequency = F.when(F.col("frequency") >= min_frequency, 2).otherwise(1)
     monetary = F.when(F.col("monetary") >= m2, 3).when(F.col("monetary") >= m1, 2).otherwise(1)
     scored = metrics.withColumns(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import weekday_index
 from orderlens.functions.labels import format_metric, money_in_units
 from orderlens.functions.numbers import money_sum, rounded_money
-from orderlens.operators.orders import PURCHASED, delivered_orders, item_totals, sharing_distinct_orders
+from orderlens.operators.orders import PURCHASED, delivered_orders, item_totals, sharing_delivered_orders
 from orderlens.operators.reshape import complete_weekdays, one_row
 from orderlens.plans.customers import ACCOUNT, repeat_purchase_rate, repeat_rate_of_rows
 from orderlens.plans.delivery import average_delivery_days, review_weighted_delivery_days
@@ -107,7 +107,7 @@ def key_insights(ds: Dataset, review_weighted: bool = False, customer_key: str =
     ``review_weighted`` takes the mean delivery time after the join to reviews, as the batch
     report does; ``customer_key`` sets whose repeat rate it is. A part without an answer is NULL.
     """
-    ds = sharing_distinct_orders(ds)
+    ds = sharing_delivered_orders(ds)
     delivery = review_weighted_delivery_days(ds) if review_weighted else average_delivery_days(ds)
     parts = [
         top_category(ds).select(F.col("category").alias("top_category"), F.col("revenue").alias("top_category_revenue")),
@@ -143,7 +143,7 @@ def chart_labels(ds: Dataset) -> DataFrame:
     Months carry thousands (``R$12K``) and stand in calendar order; the top categories and cities
     carry millions (``R$1.2M``) and stand in rank order. ``position`` counts from 1 in each chart.
     """
-    ds = sharing_distinct_orders(ds)
+    ds = sharing_delivered_orders(ds)
     months = monthly_revenue(ds).where(F.col("month").isNotNull())
     charts = [
         ("monthly_revenue", months, "month", "monthly_revenue", [F.col("month")], (1000, 0, "K")),

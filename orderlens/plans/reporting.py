@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from orderlens.operators.orders import distinct_orders
 from orderlens.plans import customers, delivery, payments, report, revenue, slicing
-from orderlens.sources.dataset import Dataset
+from orderlens.sources.dataset import Dataset, persist_dataset, unpersist_dataset
 from orderlens.sources.sinks import read_written, write_tables
 
 
@@ -28,8 +27,7 @@ def batch_report(ds: Dataset, out: str) -> DataFrame:
     6 periods), repeat_purchase_rate and key_insights. Returns the written key_insights row,
     whose mean delivery time counts an order once per review row, as the report prints it.
     """
-    orders = distinct_orders(ds).persist(StorageLevel.MEMORY_AND_DISK)
-    base = ds.with_tables(orders=orders, orders_distinct=True)
+    base = persist_dataset(ds.with_tables(orders=distinct_orders(ds), orders_distinct=True), ["orders"])
     try:
         write_tables(
             {
@@ -47,7 +45,7 @@ def batch_report(ds: Dataset, out: str) -> DataFrame:
             out,
         )
     finally:
-        orders.unpersist()
+        unpersist_dataset(base, ["orders"])
     return read_written(ds.spark, out, "key_insights")
 
 
@@ -64,11 +62,9 @@ def dashboard_report(
     which is cached once and shared by the panels. Returns the written headline numbers.
     """
     write_tables({"filter_options": slicing.filter_options(ds)}, out)
-    sliced = slicing.slice_dataset(ds, start_month, end_month, states)
     # Only the sliced tables are cached; buyers, products and categories stay whole and are
     # read from their files.
-    cached = {t: getattr(sliced, t).persist(StorageLevel.MEMORY_AND_DISK) for t in SLICED}
-    sliced = sliced.with_tables(orders_distinct=True, **cached)
+    sliced = persist_dataset(slicing.slice_dataset(ds, start_month, end_month, states), SLICED)
     try:
         panels = {
             "slice_kpis": report.kpis(sliced),
@@ -83,6 +79,5 @@ def dashboard_report(
         }
         write_tables(panels, out)
     finally:
-        for df in cached.values():
-            df.unpersist()
+        unpersist_dataset(sliced, SLICED)
     return read_written(ds.spark, out, "slice_kpis")

@@ -77,10 +77,10 @@ def order_value_parts(rows: DataFrame) -> DataFrame:
 
 def peak_month(ds: Dataset) -> DataFrame:
     """The month with the largest revenue, the earliest on a tie; no row when none."""
-    monthly = monthly_revenue(ds).where(F.col("month").isNotNull())
-    return best_row(monthly, "monthly_revenue", "month").select(
-        "month", F.col("monthly_revenue").alias("revenue")
-    )
+    # Purchases at an unknown time have no revenue that counts here. A filter on the month would reach the scan of the
+    # orders, which other analyses could then no longer share.
+    monthly = monthly_revenue(ds).select("month", F.when(F.col("month").isNotNull(), F.col("monthly_revenue")).alias("revenue"))
+    return best_row(monthly, "revenue", "month")
 
 
 def category_revenue(ds: Dataset, n: int = 15) -> DataFrame:

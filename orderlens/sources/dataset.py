@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -94,15 +94,18 @@ class Dataset:
         return Dataset(**{**self._sources, **changes}, orders_distinct=orders_distinct)
 
 
-def persist_dataset(ds: Dataset, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Dataset:
-    """Marks every table for caching so that many analyses of one slice read it once.
+def persist_dataset(
+    ds: Dataset, fields: Sequence[str] = FIELDS, level: StorageLevel = StorageLevel.MEMORY_AND_DISK
+) -> Dataset:
+    """Marks the tables in ``fields`` for caching so that many analyses of one slice read them once.
 
     Cached blocks lost with an executor are recomputed from lineage. Call
-    :func:`unpersist_dataset` when done.
+    :func:`unpersist_dataset` with the same fields when done.
     """
-    return Dataset(**{f: getattr(ds, f).persist(level) for f in FIELDS}, orders_distinct=ds.orders_distinct)
+    cached = {f: getattr(ds, f).persist(level) for f in fields}
+    return ds.with_tables(orders_distinct=ds.orders_distinct, **cached)
 
 
-def unpersist_dataset(ds: Dataset) -> None:
-    for f in FIELDS:
+def unpersist_dataset(ds: Dataset, fields: Sequence[str] = FIELDS) -> None:
+    for f in fields:
         getattr(ds, f).unpersist()
