@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import SECONDS_PER_DAY, elapsed_seconds, month_label, month_offset, month_start, ntz_literal
+from orderlens.functions.dates import days_since, month_label, month_offset, month_start
 from orderlens.functions.numbers import money_sum, percentage, rounded_double, rounded_money
 from orderlens.operators.orders import (
     PURCHASED,

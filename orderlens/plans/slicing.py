@@ -19,7 +19,7 @@ from orderlens.operators.orders import (
     delivered_order_facts,
     delivered_order_rows,
     distinct_orders,
-    sharing_distinct_orders,
+    sharing_delivered_orders,
 )
 from orderlens.operators.reshape import one_row
 from orderlens.plans import customers, delivery, payments, report, revenue
@@ -149,7 +149,7 @@ SLICE_INSIGHT_COLUMNS = ("peak_month", "peak_revenue", "top_category", "repeat_r
 
 def dashboard_insights(ds: Dataset) -> DataFrame:
     """Peak month, top category, repeat rate and mean delivery time (each order once)."""
-    ds = sharing_distinct_orders(ds)
+    ds = sharing_delivered_orders(ds)
     parts = [
         revenue.peak_month(ds).select(F.col("month").alias("peak_month"), F.col("revenue").alias("peak_revenue")),
         revenue.top_category(ds).select(F.col("category").alias("top_category")),
