@@ -4,9 +4,10 @@ Small records compress poorly alone, so a Zstandard dictionary is built from a b
 the records. Every file begins with a skippable frame that holds it, and every record is a frame
 of its own, so a reader can decompress any record without the ones before it.
 
-Spark's own file writer stores the frames, which makes the archive safe when tasks are tried again
-and works in every file system Spark can write to. That writer puts a separator after each
-record; here it is an empty skippable frame, which Zstandard readers pass over.
+Spark's own file writer stores the files, which makes the archive safe when tasks are tried again
+and works in every file system Spark can write to. A row is the content of one file, closed once it has
+``FILE_BYTES``. The writer puts a separator after each row; here it is an empty skippable frame, which
+Zstandard readers pass over.
 
 Records with equal payloads of at least ``LEAST_SHARED`` bytes are stored once: the page with the
 smallest id is the response, the others are revisits that refer to it.
@@ -20,18 +21,22 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.tables import stored
 from orderlens.session import fresh_folder
 
 LEAST_SHARED = 100
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_RECORDS, SAMPLE_BYTES = 1000, 16 << 10
 LEVEL = 6
+FILE_BYTES = 64 << 20
+READ_BYTES = 64 << 10
 
 DICTIONARY_MAGIC = 0x184D2A5D  # the skippable frame that holds a dictionary
 SEPARATOR = "\x50\x2a\x4d\x18\x00\x00\x00\x00"  # an empty skippable frame
@@ -39,13 +44,14 @@ SEPARATOR = "\x50\x2a\x4d\x18\x00\x00\x00\x00"  # an empty skippable frame
 _SAFE = {c: f"%{c:02X}" for c in [*range(33), 127]}
 
 
-def record_bytes(page_id, url: str, body: bytes, size: int, digest: str, refers_to) -> bytes:
-    """One WARC record: a response with its payload, or a revisit without."""
+def record_bytes(page_id, url: str, body: bytes, size: int, digest: str, refers_to, date: str) -> bytes:
+    """One WARC record: a response with its payload, or a revisit without. ``date`` is in UTC, as ``2025-01-31T12:00:00Z``."""
     name = "" if page_id is None else page_id
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{name}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {url.translate(_SAFE)}",
         f"WARC-Payload-Digest: sha256:{digest}",
         f"X-Payload-Length: {size}",
@@ -74,8 +80,9 @@ def build_dictionary(samples: list[bytes]) -> bytes:
 def with_references(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``payload``, ``size``, ``digest`` and ``refers_to`` of each page.
 
-    Only payloads that several pages share meet the pages again, so unique pages and the number of copies
-    of one page don't matter to that join.
+    Shared payloads are found from digests alone and stored as a table of their own. Where that table is known to be
+    small enough to broadcast, no payload leaves the task that reads it; otherwise Spark joins by digest and splits
+    digests with very many pages.
     """
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumns({"size": F.length("payload").cast("long"), "digest": F.sha2("payload", 256)})
@@ -87,32 +94,40 @@ def with_references(pages: DataFrame) -> DataFrame:
         .drop("_pages")
     )
     again = F.when(~F.col("page_id").eqNullSafe(F.col("_first")), F.col("_first"))
-    return pages.join(shared, "digest", "left").withColumn("refers_to", again).drop("_first")
+    return pages.join(stored(shared, "shared-payloads"), "digest", "left").withColumn("refers_to", again).drop("_first")
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
-    """Writes one record per page to WARC files in ``folder``."""
+def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, written_at: datetime | None = None) -> None:
+    """Writes one record per page to WARC files in ``folder``.
+
+    A file ends with the record that takes it to ``file_bytes`` or beyond. All records are dated ``written_at``, by
+    default the current time.
+    """
+    date = (written_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     sample = pages.orderBy(F.xxhash64("page_id", "url")).limit(SAMPLE_RECORDS).select("page_id", "url", F.expr(f"substring(encode(html, 'utf-8'), 1, {SAMPLE_BYTES})").alias("body"))
     dictionary = build_dictionary(
-        [record_bytes(r.page_id, r.url or "", bytes(r.body or b""), len(r.body or b""), "0" * 64, None) for r in sample.toLocalIterator()]
+        [record_bytes(r.page_id, r.url or "", bytes(r.body or b""), len(r.body or b""), "0" * 64, None, date) for r in sample.toLocalIterator()]
     )
     shared = pages.sparkSession.sparkContext.broadcast(dictionary)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = zstandard.ZstdCompressionDict(shared.value) if shared.value else None
         writer = zstandard.ZstdCompressor(level=LEVEL, dict_data=trained, write_checksum=True)
-        yield pa.record_batch([pa.array([struct.pack("<II", DICTIONARY_MAGIC, len(shared.value)) + shared.value])], ["frame"])
+        head = struct.pack("<II", DICTIONARY_MAGIC, len(shared.value)) + shared.value
+        file = bytearray(head)
         for batch in batches:
             for i in range(0, len(batch), 64):
-                rows = batch.slice(i, 64).to_pylist()
-                frames = []
-                for r in rows:
+                for r in batch.slice(i, 64).to_pylist():
                     body = r["payload"] if r["refers_to"] is None else b""
-                    frames.append(writer.compress(record_bytes(r["page_id"], r["url"], body, r["size"], r["digest"], r["refers_to"])))
-                yield pa.record_batch([pa.array(frames, pa.binary())], ["frame"])
+                    file += writer.compress(record_bytes(r["page_id"], r["url"], body, r["size"], r["digest"], r["refers_to"], date))
+                    if len(file) >= file_bytes:
+                        yield pa.record_batch([pa.array([file], pa.binary())], ["file"])
+                        file = bytearray(head)
+        if len(file) > len(head):
+            yield pa.record_batch([pa.array([file], pa.binary())], ["file"])
 
-    frames = with_references(pages).mapInArrow(compress, "frame binary")
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(folder)
+    files = with_references(pages).mapInArrow(compress, "file binary").select(F.col("file").cast("string").alias("value"))
+    files.write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(folder)
 
 
 def _frames(data: bytes) -> Iterator[bytes]:
@@ -125,9 +140,14 @@ def _frames(data: bytes) -> Iterator[bytes]:
                 reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[at + 8 : at + 8 + size]))
             at += 8 + size
             continue
-        one = reader.decompressobj()
-        yield one.decompress(memoryview(data)[at:])
-        at = len(data) - len(one.unused_data)
+        one, parts = reader.decompressobj(), []
+        while not one.eof:
+            if at >= len(data):
+                raise ValueError("the archive file ends within a record")
+            parts.append(one.decompress(data[at : at + READ_BYTES]))
+            at += READ_BYTES
+        at = min(at, len(data)) - len(one.unused_data)
+        yield b"".join(parts)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
