@@ -38,10 +38,21 @@ def test_without_examples_the_rest_is_allowed(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
-def test_suffixes_outside_the_training_sample_count(spark):
-    sites = range(10, 50)
-    rules = tuple((("allow", "block")[i % 2], f"s{i}.net/d/") for i in sites)
-    urls = [(i, f"http://s{i}.net/d/{k}") for i in sites for k in range(5)] + [(100 + i, f"http://s{i}.net/e/7") for i in sites]
-    pages = spark.createDataFrame(urls, "page_id long, url string")
-    found = {r.page_id: r.verdict for r in judge_urls(pages, rules=rules, per_class=15).collect()}
-    assert [found[100 + i] for i in sites] == [("allow", "block")[i % 2] for i in sites]
+def test_verdicts_on_sites_kept_out_of_training(spark):
+    """Made-up sites: even ones have plain addresses, odd ones addresses of digits and parameters; rules name the first 40."""
+    form = lambda site, k: f"http://s{site}.com/news/{'story' * (k % 3 + 1)}" if site % 2 == 0 else f"http://s{site}.com/{k * 7919 + 10**9}?a={k}&b=1"
+    sites = range(10, 90)
+    rules = tuple((("allow", "block")[i % 2], f"s{i}.com/") for i in sites if i < 50)
+    pages = spark.createDataFrame([(i * 100 + k, form(i, k)) for i in sites for k in range(8)], "page_id long, url string")
+    unseen = [r for r in judge_urls(pages, rules=rules).collect() if r.rule is None]
+    right = sum(r.verdict == ("allow", "block")[r.page_id // 100 % 2] for r in unseen)
+    assert len(unseen) == 320 and right / len(unseen) > 0.95
+
+
+def test_a_rule_on_one_path_does_not_block_its_site(spark):
+    """Made-up addresses that differ only in site and path."""
+    urls = [(i * 1000 + k, f"http://{site}.com/{path}/{k}") for i, (site, path) in enumerate([("aaa", "de"), ("aaa", "en"), ("bbb", "en"), ("bbb", "de")]) for k in range(100, 160)]
+    more = [(9000 + k, f"http://bbb.com/en/{k}") for k in range(200, 400)]
+    rules = (("block", "aaa.com/de/"), ("allow", "bbb.com/en/"))
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(urls + more, "page_id long, url string"), rules=rules).collect()}
+    assert {found[1000 + k] for k in range(100, 160)} == {"allow"}
