@@ -16,6 +16,7 @@ from orderlens.plans import (
     baskets,
     cleaning,
     communities,
+    contradictions,
     cube,
     customers,
     delivery,
@@ -32,6 +33,7 @@ from orderlens.plans import (
     revenue,
     reviews,
     routes,
+    scorecard,
     slicing,
     sql_report,
     states,
@@ -448,3 +450,11 @@ def delay_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_communities(spark: SparkSession, root: str) -> DataFrame:
     return communities.seller_communities(_ds(spark, root))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return scorecard.seller_scorecard(_ds(spark, root))
+
+
+def order_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    return contradictions.contradiction_report(_ds(spark, root), fresh_folder(spark, "order_contradictions"))

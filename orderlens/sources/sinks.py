@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,23 @@ def table_path(root: str, name: str) -> str:
 def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
     """Writes ``df`` as table ``name`` under ``root``, replacing any earlier copy whole.
 
-    A rerun after a stop overwrites the table instead of adding to it. The earlier copy goes before
-    the new one is complete, so read the table after the run, not during it.
+    The new table is completed in a hidden folder beside the old one and then takes its name, so the old one can be
+    read until then and a run that stops leaves it as it was. The old copy stays as ``.name-before-...``, for queries
+    that still read it; delete such folders when none does.
     """
-    path = table_path(root, name)
-    df.write.mode("overwrite").format(fmt).save(path)
+    path, version = table_path(root, name), uuid.uuid4().hex[:12]
+    complete = table_path(root, f".{name}-{version}")
+    df.write.format(fmt).save(complete)
+    spark = df.sparkSession
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(complete, path)]
+    if files.exists(hadoop_path(path)):
+        moves.insert(0, (path, table_path(root, f".{name}-before-{version}")))
+    for source, target in moves:
+        if not files.rename(hadoop_path(source), hadoop_path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+    spark.catalog.refreshByPath(path)
     return path
 
 
