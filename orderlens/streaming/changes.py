@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.orders import DELIVERED, item_totals
 
 ITEM_SUMS = ("item_rows", "value_sum", "value_count")
+KEY_BITS = 2**25
 
 
 def keep_batch(rows: DataFrame, root: str, batch: int) -> DataFrame:
@@ -22,10 +23,23 @@ def keep_batch(rows: DataFrame, root: str, batch: int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def likely_rows(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """All rows that share a key with ``touched``, and a few others.
+
+    Each touched key sets one of ``KEY_BITS`` bits by its hash. The bits are few enough to be sent to every task, so most
+    other rows are dropped where they are read and an exact join afterwards moves little more than it needs.
+    """
+    # Keys are hashed as text, since the same number hashes differently as int and as bigint.
+    place = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in touched.columns]), F.lit(KEY_BITS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bits = touched.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def kept_rows(spark: SparkSession, root: str, batch: int, touched: DataFrame) -> DataFrame:
     """The rows of all batches up to this one that share a key with ``touched``."""
     rows = spark.read.parquet(root).where(F.col("batch") <= batch)
-    return rows.join(touched.distinct(), touched.columns, "left_semi")
+    return likely_rows(rows, touched).join(touched.distinct(), touched.columns, "left_semi")
 
 
 def delivered_versions(orders: DataFrame, *columns: Column | str) -> DataFrame:

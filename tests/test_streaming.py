@@ -12,6 +12,7 @@ from orderlens.plans import delivery, payments, report, revenue
 from orderlens.plans.customers import cohort_retention
 from orderlens.sources.schemas import ORDERS, ddl
 from orderlens.streaming import jobs as stream_jobs
+from orderlens.streaming.changes import likely_rows
 from orderlens.streaming.keyed import fold_keyed
 from orderlens.streaming.store import read_current, read_pointer
 from orderlens.streaming.upsert import stored_monthly_revenue, upsert_monthly_revenue
@@ -208,3 +209,11 @@ def test_overdue_orders_come_and_go(spark, scratch):
     land(second)
     got = stream_jobs.run_overdue_deliveries(spark, folder, state, 1).collect()
     assert {r.order_id: r.days_late for r in got} == {"late": 3, "lost": 15, "not due": 10, "unknown": 15}
+
+
+def test_earlier_rows_of_other_keys_are_dropped_before_the_join(spark):
+    kept = spark.range(100000).select(F.col("id").alias("k"))
+    touched = spark.range(0, 100000, 1000).select(F.col("id").cast("int").alias("k"))
+    likely = likely_rows(kept, touched)
+    assert likely.join(touched, "k", "left_semi").count() == 100
+    assert likely.count() < 200
