@@ -22,6 +22,7 @@ from orderlens.operators.orders import DELIVERED, DELIVERED_AT, ESTIMATED_AT, PU
 from orderlens.operators.reshape import one_row
 from orderlens.sources.readers import conform
 from orderlens.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, TableSpec, ddl
+from orderlens.streaming.by_order import table_mark, totals_by_order
 from orderlens.streaming.changes import (
     account_changes,
     cohort_changes,
@@ -60,27 +61,28 @@ def _current(orders: Orders) -> DataFrame:
     return orders if isinstance(orders, DataFrame) else orders()
 
 
-def _sums_sink(root: str, keys: list[str], sums: dict[str, Column], refresh: Callable[[], object]):
-    """A foreachBatch function that adds each batch's sums to those kept per order, and then updates the result."""
+def _sums_sink(orders: Orders, state_dir: str, keys: list[str], sums: dict[str, Column], refresh: Callable[[int, str | None], object]):
+    """A foreachBatch function that stores each batch's sums per order, and then updates the result."""
+    # A DataFrame keeps its rows while the query runs; what a function reads may differ from batch to batch.
+    mark = table_mark(orders) if isinstance(orders, DataFrame) else None
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy(*keys).agg(*[value.alias(name) for name, value in sums.items()])
-        fold_keyed(rows, root, batch_id, keys, dict.fromkeys(sums, "sum"))
-        refresh()
+        keep_batch(batch.groupBy(*keys).agg(*[value.alias(name) for name, value in sums.items()]), f"{state_dir}/rows", batch_id)
+        refresh(batch_id, mark)
 
     return fold
 
 
-def _stored_sums(spark: SparkSession, root: str, keys: str, sums: dict[str, str]) -> DataFrame:
-    """The sums per order over all batches so far."""
-    return read_keyed(spark, root, ", ".join([keys, *(f"{c} {kind}" for c, kind in sums.items())]))[0]
+def _last_batch(spark: SparkSession, state_dir: str) -> int | None:
+    """The last batch that the result holds."""
+    return (read_pointer(spark, f"{state_dir}/result") or {}).get("batch")
 
 
-def _refreshed(result: DataFrame, state_dir: str) -> DataFrame:
+def _refreshed(result: DataFrame, state_dir: str, batch: int | None = None) -> DataFrame:
     """Commits the result as the next version of the job's one result table and reads it back."""
     spark, root = result.sparkSession, f"{state_dir}/result"
     state = read_pointer(spark, root) or {"version": 0}
-    commit_version(result, root, state["version"] + 1)
+    commit_version(result, root, state["version"] + 1, {"batch": batch})
     return read_current(spark, root)
 
 
@@ -109,9 +111,9 @@ def _delivered(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == F.lit(DELIVERED)).dropDuplicates()
 
 
-# The next three analyses stream in rows that belong to orders, and keep sums per order. The order
-# table meets those sums when the result is refreshed, after each batch, so rows may come before their
-# order exists or is delivered.
+# The next three analyses stream in rows that belong to orders, and keep sums per order
+# (``streaming.by_order``). The order table meets those sums when the result is refreshed, after each
+# batch, so rows may come before their order exists or is delivered.
 
 
 def start_monthly_revenue(
@@ -119,20 +121,36 @@ def start_monthly_revenue(
 ) -> list[StreamingQuery]:
     items = table_stream(spark, items_dir, ITEMS, max_files_per_trigger=max_files_per_trigger, key_type=_key_type(orders))
     sums = {"value_sum": F.sum("tv").cast("decimal(29,2)"), "value_count": F.count("tv")}
-    sink = _sums_sink(f"{state_dir}/sums", ["order_id"], sums, lambda: refresh_monthly_revenue(spark, orders, state_dir))
-    return [_start(items.select("order_id", total_value().alias("tv")), state_dir, "sums", "append", sink, trigger)]
-
-
-def refresh_monthly_revenue(spark: SparkSession, orders: Orders, state_dir: str) -> DataFrame:
-    """Monthly revenue of all items so far, by the orders as they stand now."""
-    kinds = {"value_sum": "decimal(29,2)", "value_count": "bigint"}
-    sums = _stored_sums(spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}", kinds)
-    rows = _delivered(_current(orders)).select("order_id", month_label(month_start(PURCHASED)).alias("month")).join(sums, "order_id")
-    months = rows.groupBy("month").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.when(F.sum("value_count") > 0, F.sum("value_sum").cast("decimal(28,2)")).alias("monthly_revenue"),
+    refresh = lambda batch, mark: refresh_monthly_revenue(spark, orders, state_dir, batch, mark)
+    sink = _sums_sink(orders, state_dir, ["order_id"], sums, refresh)
+    return [_start(items.select("order_id", total_value().alias("tv")), state_dir, "rows", "append", sink, trigger)]
+
+
+def _revenue_of_orders(orders: DataFrame, sums: DataFrame) -> DataFrame:
+    rows = _delivered(orders).select("order_id", month_start(PURCHASED).alias("month")).join(sums, "order_id")
+    return rows.groupBy("order_id", "month").agg(
+        F.max("orders").alias("orders"), F.sum("value_sum").cast("decimal(38,2)").alias("value_sum"), F.sum("value_count").alias("value_count")
+    ).drop("order_id")
+
+
+def refresh_monthly_revenue(
+    spark: SparkSession, orders: Orders, state_dir: str, batch: int | None = None, mark: str | None = None
+) -> DataFrame:
+    """Monthly revenue of all items up to ``batch``, or so far, by the orders as they stand now.
+
+    ``mark`` is the ``table_mark`` of the orders, where it is known.
+    """
+    table, batch = _current(orders), _last_batch(spark, state_dir) if batch is None else batch
+    totals = totals_by_order(
+        table, mark or table_mark(table), state_dir, batch, ["order_id"], ["value_sum", "value_count"],
+        "month date, orders bigint, value_sum decimal(38,2), value_count bigint", _revenue_of_orders,
     )
-    return _refreshed(months, state_dir).orderBy(F.col("month").asc_nulls_first())
+    months = totals.select(
+        month_label("month").alias("month"),
+        F.col("orders").alias("total_orders"),
+        F.when(F.col("value_count") > 0, F.col("value_sum").cast("decimal(28,2)")).alias("monthly_revenue"),
+    )
+    return _refreshed(months, state_dir, batch).orderBy(F.col("month").asc_nulls_first())
 
 
 def run_monthly_revenue(spark, items_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
@@ -150,17 +168,29 @@ def start_payment_breakdown(
         "installments": F.sum("payment_installments"),
         "installment_rows": F.count("payment_installments"),
     }
-    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "payment_type"], sums, lambda: refresh_payment_breakdown(spark, orders, state_dir))
-    return [_start(pays, state_dir, "sums", "append", sink, trigger)]
+    refresh = lambda batch, mark: refresh_payment_breakdown(spark, orders, state_dir, batch, mark)
+    sink = _sums_sink(orders, state_dir, ["order_id", "payment_type"], sums, refresh)
+    return [_start(pays, state_dir, "rows", "append", sink, trigger)]
+
 
+PAYMENT_SUMS = {"value_sum": "decimal(38,2)", "value_count": "bigint", "installments": "bigint", "installment_rows": "bigint"}
 
-def refresh_payment_breakdown(spark: SparkSession, orders: Orders, state_dir: str) -> DataFrame:
-    """The payment mix of all payments so far, by the orders as they stand now."""
-    kinds = {"value_sum": "decimal(28,2)", "value_count": "bigint", "installments": "bigint", "installment_rows": "bigint"}
-    sums = _stored_sums(spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}, payment_type string", kinds)
-    types = (
-        _delivered(_current(orders)).select("order_id").join(sums, "order_id").groupBy("payment_type")
-        .agg(F.count_distinct("order_id").alias("orders"), *[F.sum(c).alias(c) for c in kinds])
+
+def _payments_of_orders(orders: DataFrame, sums: DataFrame) -> DataFrame:
+    rows = _delivered(orders).select("order_id").join(sums, "order_id")
+    return rows.groupBy("order_id", "payment_type").agg(
+        F.max("orders").alias("orders"), *[F.sum(c).cast(kind).alias(c) for c, kind in PAYMENT_SUMS.items()]
+    ).drop("order_id")
+
+
+def refresh_payment_breakdown(
+    spark: SparkSession, orders: Orders, state_dir: str, batch: int | None = None, mark: str | None = None
+) -> DataFrame:
+    """The payment mix of all payments up to ``batch``, or so far, by the orders as they stand now."""
+    table, batch = _current(orders), _last_batch(spark, state_dir) if batch is None else batch
+    schema = ", ".join(["payment_type string, orders bigint", *(f"{c} {kind}" for c, kind in PAYMENT_SUMS.items())])
+    types = totals_by_order(
+        table, mark or table_mark(table), state_dir, batch, ["order_id", "payment_type"], list(PAYMENT_SUMS), schema, _payments_of_orders
     )
     result = types.select(
         "payment_type",
@@ -168,7 +198,7 @@ def refresh_payment_breakdown(spark: SparkSession, orders: Orders, state_dir: st
         F.when(F.col("value_count") > 0, F.col("value_sum").cast("decimal(28,2)")).alias("total_revenue"),
         rounded_double("installments", "installment_rows", 1).alias("avg_installments"),
     )
-    return _refreshed(result, state_dir).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
+    return _refreshed(result, state_dir, batch).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
 
 
 def run_payment_breakdown(spark, payments_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:
@@ -180,27 +210,34 @@ def start_delivery_time_by_review(
     spark: SparkSession, reviews_dir: str, orders: Orders, state_dir: str, trigger=None, max_files_per_trigger=None
 ) -> list[StreamingQuery]:
     reviews = table_stream(spark, reviews_dir, REVIEWS, max_files_per_trigger=max_files_per_trigger, key_type=_key_type(orders))
-    refresh = lambda: refresh_delivery_time_by_review(spark, orders, state_dir)
-    sink = _sums_sink(f"{state_dir}/sums", ["order_id", "review_score"], {"reviews": F.count(F.lit(1))}, refresh)
-    return [_start(reviews, state_dir, "sums", "append", sink, trigger)]
+    refresh = lambda batch, mark: refresh_delivery_time_by_review(spark, orders, state_dir, batch, mark)
+    sink = _sums_sink(orders, state_dir, ["order_id", "review_score"], {"reviews": F.count(F.lit(1))}, refresh)
+    return [_start(reviews, state_dir, "rows", "append", sink, trigger)]
+
+
+def _delivery_of_reviews(orders: DataFrame, sums: DataFrame) -> DataFrame:
+    dated = with_order_dates(orders.where(F.col(DELIVERED_AT).isNotNull()).dropDuplicates()).select("order_id", "delivery_seconds")
+    seconds = F.col("delivery_seconds")
+    return dated.join(sums, "order_id").select(
+        "review_score",
+        "reviews",
+        (seconds * F.col("reviews")).cast("decimal(38,6)").alias("seconds"),
+        F.when(seconds.isNotNull(), F.col("reviews")).otherwise(0).alias("timed_rows"),
+    )
 
 
-def refresh_delivery_time_by_review(spark: SparkSession, orders: Orders, state_dir: str) -> DataFrame:
-    """Delivery time against the score of all reviews so far, by the orders as they stand now."""
-    sums = _stored_sums(
-        spark, f"{state_dir}/sums", f"order_id {_key_type(orders)}, review_score int", {"reviews": "bigint"}
-    )
-    dated = with_order_dates(_current(orders).dropDuplicates().where(F.col(DELIVERED_AT).isNotNull())).select(
-        "order_id", "delivery_seconds"
-    )
-    scores = dated.join(sums, "order_id").groupBy("review_score").agg(
-        F.sum("reviews").alias("order_count"),
-        F.sum(F.col("delivery_seconds") * F.col("reviews")).cast("decimal(30,6)").alias("seconds"),
-        F.coalesce(F.sum(F.when(F.col("delivery_seconds").isNotNull(), F.col("reviews"))), F.lit(0)).alias("timed_rows"),
+def refresh_delivery_time_by_review(
+    spark: SparkSession, orders: Orders, state_dir: str, batch: int | None = None, mark: str | None = None
+) -> DataFrame:
+    """Delivery time against the score of all reviews up to ``batch``, or so far, by the orders as they stand now."""
+    table, batch = _current(orders), _last_batch(spark, state_dir) if batch is None else batch
+    scores = totals_by_order(
+        table, mark or table_mark(table), state_dir, batch, ["order_id", "review_score"], ["reviews"],
+        "review_score int, reviews bigint, seconds decimal(38,6), timed_rows bigint", _delivery_of_reviews,
     )
-    days = rounded_double("seconds", F.col("timed_rows") * F.lit(SECONDS_PER_DAY), 1, numerator_scale=6)
-    result = scores.select("review_score", "order_count", days.alias("avg_delivery_days"))
-    return _refreshed(result, state_dir).orderBy(F.col("review_score").asc_nulls_first())
+    days = rounded_double(F.col("seconds").cast("decimal(30,6)"), F.col("timed_rows") * F.lit(SECONDS_PER_DAY), 1, numerator_scale=6)
+    result = scores.select("review_score", F.col("reviews").alias("order_count"), days.alias("avg_delivery_days"))
+    return _refreshed(result, state_dir, batch).orderBy(F.col("review_score").asc_nulls_first())
 
 
 def run_delivery_time_by_review(spark, reviews_dir, orders, state_dir, max_files_per_trigger=None) -> DataFrame:

@@ -217,3 +217,31 @@ def test_earlier_rows_of_other_keys_are_dropped_before_the_join(spark):
     likely = likely_rows(kept, touched)
     assert likely.join(touched, "k", "left_semi").count() == 100
     assert likely.count() < 200
+
+
+def _later_batch_share(spark, scratch, run, table, analysis):
+    """Bytes that a later batch of few rows adds to the stored state, as a share of those of a first batch of many rows."""
+    ds, folder, state = fixture.build(spark), os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    many = lambda df: df.crossJoin(spark.range(2000)).withColumn("order_id", F.md5(F.concat_ws("-", "order_id", "id")))
+    orders, added = many(ds.orders).drop("id"), many(getattr(ds, table))
+    size = lambda: sum(f.stat().st_size for f in Path(state).rglob("*.parquet"))
+    _land(added.where("id < 1990").drop("id"), folder)
+    run(spark, folder, orders, state)
+    first = size()
+    _land(added.where("id >= 1990").drop("id"), folder)
+    assert rows(run(spark, folder, orders, state)) == rows(analysis(ds.with_tables(orders=orders, **{table: added.drop("id")})))
+    return (size() - first) / first
+
+
+def test_a_batch_of_payments_stores_only_its_own_rows(spark, scratch):
+    assert _later_batch_share(spark, scratch, stream_jobs.run_payment_breakdown, "payments", payments.payment_breakdown) < 0.2
+
+
+def test_an_order_counts_once_when_its_payments_come_in_several_batches(spark, scratch):
+    ds, folder, state = fixture.build(spark), os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    orders = ds.orders.unionByName(ds.orders.where("order_id = 'o1'"))
+    pays = ds.payments.withColumn("payment_type", F.when(F.col("payment_type") != "voucher", F.col("payment_type")))
+    for part in (pays, pays.where("order_id = 'o1'"), pays.where("order_id <= 'o2'")):
+        _land(part, folder)
+    got = stream_jobs.run_payment_breakdown(spark, folder, orders, state, 1)
+    assert rows(got.na.fill("none")) == rows(payments.payment_breakdown(ds.with_tables(orders=orders, payments=spark.read.parquet(folder))).na.fill("none"))
