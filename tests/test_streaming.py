@@ -245,3 +245,7 @@ def test_an_order_counts_once_when_its_payments_come_in_several_batches(spark, s
         _land(part, folder)
     got = stream_jobs.run_payment_breakdown(spark, folder, orders, state, 1)
     assert rows(got.na.fill("none")) == rows(payments.payment_breakdown(ds.with_tables(orders=orders, payments=spark.read.parquet(folder))).na.fill("none"))
+
+
+def test_a_batch_of_reviews_stores_only_its_own_rows(spark, scratch):
+    assert _later_batch_share(spark, scratch, stream_jobs.run_delivery_time_by_review, "reviews", delivery.delivery_time_by_review) < 0.2
