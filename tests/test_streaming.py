@@ -249,3 +249,7 @@ def test_an_order_counts_once_when_its_payments_come_in_several_batches(spark, s
 
 def test_a_batch_of_reviews_stores_only_its_own_rows(spark, scratch):
     assert _later_batch_share(spark, scratch, stream_jobs.run_delivery_time_by_review, "reviews", delivery.delivery_time_by_review) < 0.2
+
+
+def test_a_batch_of_items_stores_only_its_own_rows(spark, scratch):
+    assert _later_batch_share(spark, scratch, stream_jobs.run_monthly_revenue, "items", revenue.monthly_revenue) < 0.2
